@@ -111,3 +111,14 @@ def agg_sales_country(fact: DataFrame, location_dim: DataFrame, scale: int = PRI
     dim = location_dim.select("id", "country")
     joined = partial.join(dim, partial["customer_location_id"] == dim["id"], "inner")
     return joined.groupBy("country").agg(to_cents(F.sum("partial")).alias("monthly_revenue"))
+
+
+def country_revenue_sql(fact_table: str, location_table: str, scale: int = PRICE_SCALE) -> str:
+    """The country mart as SQL over two catalog tables, for publishing as a view."""
+    return (
+        "SELECT l.country, "
+        f"CAST(ROUND(SUM(CAST(f.quantity AS DECIMAL(10,0)) * CAST(f.price AS DECIMAL(30,{scale}))), 2) "
+        f"AS {REVENUE_TYPE}) AS monthly_revenue "
+        f"FROM {fact_table} f JOIN {location_table} l ON f.customer_location_id = l.id "
+        "GROUP BY l.country"
+    )

@@ -29,6 +29,7 @@ from ledgerloom.operators.incremental import high_water_mark as newest_stamp
 from ledgerloom.operators.incremental import incremental_filter as after_mark
 from ledgerloom.operators.incremental import incremental_merge as merge_by_key
 from ledgerloom.operators.incremental import load_stamp as stamp
+from ledgerloom.operators.incremental import read_mark
 from ledgerloom.operators.landing import landing_upsert as upsert
 from ledgerloom.plans.build import (
     FIRST_RUN,
@@ -43,7 +44,11 @@ from ledgerloom.plans.build import (
 )
 from ledgerloom.schemas import CLEANED_TEXT_COLUMNS, LANDING_COLUMNS
 from ledgerloom.session import new_run_dir
+from ledgerloom.plans.pipeline import load_files_resumable
+from ledgerloom.plans.pipeline import refresh_warehouse as run_refresh
 from ledgerloom.sources.tables import TableStore
+from ledgerloom.sources.tables import materialize_table as materialize
+from ledgerloom.sources.tables import materialize_view as publish_view
 
 
 def _landing(spark, data_dir) -> DataFrame:
@@ -439,3 +444,164 @@ def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     store, g = _stored_gold(spark, data_dir, "location_dim")
     return store.write("location_dim", g.locations)
+
+
+# --- runs over time ----------------------------------------------------------
+
+
+def _two_silver_runs(spark, data_dir, store):
+    """Silver after run 1 (landing) and run 2 (landing after the feed), stored."""
+    landing = _landing(spark, data_dir)
+    silver1 = store.write("transaction", silver_from_landing(landing, FIRST_RUN))
+    landing2, _ = landing_after_feed(landing, _feed(spark, data_dir))
+    landing2 = store.write("landing_txn", landing2)
+    mark = read_mark(silver1)
+    delta = silver_from_landing(after_mark(landing2, mark), SECOND_RUN)
+    silver2 = store.write("transaction", merge_by_key(silver1, delta, ["transaction_id"]))
+    return silver1, silver2
+
+
+def build_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built in full, then merged with landing rows newer than its mark."""
+    _, silver2 = _two_silver_runs(spark, data_dir, _store(spark, "silver_incremental"))
+    return silver2
+
+
+def build_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and dimensions built in run 1, then merged with newer silver rows in run 2."""
+    store = _store(spark, "gold_incremental")
+    silver1, silver2 = _two_silver_runs(spark, data_dir, store)
+    g1 = build_gold(spark, silver1, FIRST_RUN)
+    first = {
+        "transaction_fct": (g1.fact, "transaction_id"),
+        "customer_dim": (g1.customers, "id"),
+        "product_dim": (g1.products, "id"),
+        "location_dim": (g1.locations, "id"),
+    }
+    stored = {name: store.write(name, df) for name, (df, _) in first.items()}
+    for name, (_, key) in first.items():
+        newer = after_mark(silver2, read_mark(stored[name]))
+        g2 = build_gold(spark, newer, SECOND_RUN)
+        delta = {"transaction_fct": g2.fact, "customer_dim": g2.customers,
+                 "product_dim": g2.products, "location_dim": g2.locations}[name]
+        stored[name] = store.write(name, merge_by_key(stored[name], delta, [key]))
+    return stored["transaction_fct"]
+
+
+def full_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rebuilt whole from landing after the feed, replacing any earlier silver."""
+    store = _store(spark, "silver_full_refresh")
+    landing2, _ = landing_after_feed(_landing(spark, data_dir), _feed(spark, data_dir))
+    store.write("transaction", silver_from_landing(_landing(spark, data_dir), FIRST_RUN))
+    return store.write("transaction", silver_from_landing(landing2, SECOND_RUN))
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three marts over the warehouse after the feed, each stored under its name."""
+    store = _store(spark, "marts")
+    landing2, _ = landing_after_feed(_landing(spark, data_dir), _feed(spark, data_dir))
+    silver = store.write("transaction", silver_from_landing(landing2, SECOND_RUN))
+    g = build_gold(spark, silver, SECOND_RUN)
+    built = {name: store.write(name, df) for name, df in build_marts(g).items()}
+    null_int = F.lit(None).cast("int")
+    null_str = F.lit(None).cast("string")
+    monthly = built["agg_sales_monthly"].select(
+        F.lit("monthly").alias("mart"), "year", "month", "quarter",
+        null_str.alias("customer_id"), null_str.alias("country"), F.col("monthly_revenue").alias("revenue"))
+    customer = built["agg_sales_customer"].select(
+        F.lit("customer").alias("mart"), null_int.alias("year"), null_int.alias("month"), null_int.alias("quarter"),
+        "customer_id", null_str.alias("country"), "revenue")
+    country = built["agg_sales_country"].select(
+        F.lit("country").alias("mart"), null_int.alias("year"), null_int.alias("month"), null_int.alias("quarter"),
+        null_str.alias("customer_id"), "country", F.col("monthly_revenue").alias("revenue"))
+    return monthly.unionByName(customer).unionByName(country)
+
+
+def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of run 1 merged with that of landing after the feed, by raw id."""
+    store = _store(spark, "quarantine")
+    landing = _landing(spark, data_dir)
+    first = store.write("missing_quantity", wh.missing_quantity(landing))
+    landing2, _ = landing_after_feed(landing, _feed(spark, data_dir))
+    second = wh.missing_quantity(store.write("landing_txn", landing2))
+    return store.write("missing_quantity", merge_by_key(first, second, ["transaction_id"]))
+
+
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table stored twice as gold.transaction_fct, read back from the catalog."""
+    store = _store(spark, "materialize_table")
+    fact = wh.transaction_fct(silver_from_landing(_landing(spark, data_dir), FIRST_RUN), FIRST_RUN)
+    materialize(store, fact, "gold", "transaction_fct")
+    name = materialize(store, fact, "gold", "transaction_fct")
+    return spark.table(name)
+
+
+def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country mart published as a view over stored fact and location tables."""
+    store = _store(spark, "materialize_view")
+    silver = silver_from_landing(_landing(spark, data_dir), FIRST_RUN)
+    g = build_gold(spark, silver, FIRST_RUN)
+    fact = materialize(store, g.fact, "gold", "transaction_fct")
+    locations = materialize(store, g.locations, "gold", "location_dim")
+    view = publish_view(spark, "marts", "agg_sales_country", marts.country_revenue_sql(fact, locations))
+    return spark.table(view)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full refresh of a new warehouse from landing, the feed and the rules."""
+    store = _store(spark, "refresh")
+    return run_refresh(
+        spark, store, _landing(spark, data_dir), _feed(spark, data_dir),
+        read_input(spark, data_dir, "check_rules"), SECOND_RUN,
+    )
+
+
+class Interrupted(Exception):
+    """Raised to stop a job at a chosen point, as a crash would."""
+
+
+def stop_at(point: str):
+    """An interrupt hook raising ``Interrupted`` when ``point`` is reached."""
+    def hook(p: str) -> None:
+        if p == point:
+            raise Interrupted(p)
+    return hook
+
+
+def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh stopped inside the silver write, then started again to completion."""
+    store = _store(spark, "refresh_resume")
+    args = (spark, store, _landing(spark, data_dir), _feed(spark, data_dir),
+            read_input(spark, data_dir, "check_rules"), SECOND_RUN)
+    try:
+        run_refresh(*args, interrupt=stop_at("commit:transaction"))
+    except Interrupted:
+        pass
+    return run_refresh(*args)
+
+
+def resume_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A file-by-file landing load stopped inside a write, then resumed."""
+    store = _store(spark, "landing_resume")
+    landing, feed = _landing(spark, data_dir), _feed(spark, data_dir)
+    files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.max("received_at").alias("t"))
+             .orderBy("t", "source_file").collect()]
+    stop_file = files[len(files) // 2] if files else ""
+    try:
+        load_files_resumable(spark, store, landing, feed, files_per_commit=8,
+                             interrupt=stop_at("commit:landing_txn") if not stop_file else _stop_in_group(stop_file))
+    except Interrupted:
+        pass
+    return load_files_resumable(spark, store, landing, feed, files_per_commit=8)
+
+
+def _stop_in_group(first_file: str):
+    """Stop when the group holding ``first_file`` is about to be published."""
+    state = {"armed": False}
+
+    def hook(p: str) -> None:
+        if p.startswith("group:"):
+            state["armed"] = True
+        if state["armed"] and p == "commit:landing_txn":
+            raise Interrupted(p)
+    return hook

@@ -77,7 +77,7 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str) ->
     """Point catalog table ``namespace.name`` at ``path`` (create or repoint)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(name, namespace):
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.catalog.refreshTable(f"{namespace}.{name}")
     else:
