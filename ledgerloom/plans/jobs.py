@@ -42,10 +42,11 @@ from ledgerloom.plans.build import (
     read_input,
     silver_from_landing,
 )
-from ledgerloom.schemas import CLEANED_TEXT_COLUMNS, LANDING_COLUMNS
+from ledgerloom.schemas import CLEANED_TEXT_COLUMNS, CSV_COLUMNS, LANDING_COLUMNS, NUMERIC_RAW_COLUMNS
 from ledgerloom.session import new_run_dir
 from ledgerloom.plans.pipeline import load_files_resumable
 from ledgerloom.plans.pipeline import refresh_warehouse as run_refresh
+from ledgerloom.sources.csv_files import read_delivered_csv, write_csv_chunks
 from ledgerloom.sources.tables import TableStore
 from ledgerloom.sources.tables import materialize_table as materialize
 from ledgerloom.sources.tables import materialize_view as publish_view
@@ -605,3 +606,20 @@ def _stop_in_group(first_file: str):
         if state["armed"] and p == "commit:landing_txn":
             raise Interrupted(p)
     return hook
+
+
+# --- delivered files ---------------------------------------------------------
+
+CHUNK_SIZE = 10_000
+
+
+def csv_chunk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed written as headed CSV chunks, then read back by header name."""
+    out = f"{new_run_dir(spark, 'csv_export')}/files"
+    feed = _feed(spark, data_dir).select(*CSV_COLUMNS)
+    write_csv_chunks(feed, out, CHUNK_SIZE)
+    records, _ = read_delivered_csv(spark, out)
+    return records.select(
+        F.col("file_name").alias("file"),
+        *[F.col(c).cast("double").alias(c) if c in NUMERIC_RAW_COLUMNS else F.col(c) for c in CSV_COLUMNS],
+    )
