@@ -30,18 +30,26 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store object has published or looked up; the commit
+        # log stays the source of truth for other store objects.
+        self._known: dict[str, str] = {}
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
     def current_path(self, name: str) -> str | None:
         """Folder of the newest committed version, or None."""
+        if name in self._known:
+            return self._known[name]
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
             latest = log.orderBy(F.col("seq").desc()).select("path").first()
         except AnalysisException:
             return None
-        return None if latest is None else latest["path"]
+        if latest is None:
+            return None
+        self._known[name] = latest["path"]
+        return latest["path"]
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -65,6 +73,7 @@ class TableStore:
             [(name, path, time.time_ns(), None)], COMMIT_SCHEMA
         )
         entry.coalesce(1).write.mode("append").json(self._commits(name))
+        self._known[name] = path
         return stored
 
 
