@@ -35,12 +35,17 @@ def keep_latest(
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    order = [_as_col(c).alias(f"o{i}") for i, c in enumerate(order_by)]
-    tie = [F.col(c).alias(f"t{i}") for i, c in enumerate(payload)]
-    best = F.max(
-        F.struct(F.struct(*order, *tie).alias("o"), F.struct(*[F.col(c) for c in payload]).alias("v"))
-    )
-    agg = df.groupBy(*keys).agg(best.alias("_best"), F.count(F.lit(1)).alias("_n"))
+    # One struct holds the order, then the remaining columns as tie-breakers;
+    # the kept row is read back from it by name.
+    fields, named = [], set()
+    for i, c in enumerate(order_by):
+        if isinstance(c, str) and c in payload and c not in named:
+            fields.append(F.col(c).alias(c))
+            named.add(c)
+        else:
+            fields.append(_as_col(c).alias(f"_o{i}"))
+    fields += [F.col(c).alias(c) for c in payload if c not in named]
+    agg = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"), F.count(F.lit(1)).alias("_n"))
     key_cols = [F.col(k) for k in keys]
     if on_duplicate == "raise":
         first = keys[0]
@@ -54,7 +59,7 @@ def keep_latest(
         )
     elif on_duplicate != "latest":
         raise ValueError("on_duplicate must be 'latest' or 'raise'")
-    out = agg.select(*key_cols, *[F.col("_best.v")[c].alias(c) for c in payload])
+    out = agg.select(*key_cols, *[F.col("_best")[c].alias(c) for c in payload])
     return out.select(*df.columns)
 
 
