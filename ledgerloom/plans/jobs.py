@@ -329,11 +329,12 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("known") == 1).alias("known_ids"),
     )
     out = per_file.join(ids, "source_file", "left")
+    store = _store(spark, "file_load_audit")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
-    return out.select(
+    return store.write("file_load_audit", out.select(
         "source_file",
         "received_at",
         z("rows").alias("rows"),
@@ -343,6 +344,15 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (z("accepted_rows") - z("accepted_ids")).alias("repeated_rows"),
         z("known_ids").alias("known_ids"),
         (z("accepted_ids") - z("known_ids")).alias("new_ids"),
+    ))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and reason: how many feed rows the landing checks reject."""
+    judged = judge_rows(feed_missing_to_null(_feed(spark, data_dir)))
+    rejected = judged.where(F.col("reject_reason").isNotNull())
+    return rejected.groupBy("source_file", "reject_reason").agg(
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("rows")
     )
 
 
@@ -503,7 +513,9 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     landing2, _ = landing_after_feed(_landing(spark, data_dir), _feed(spark, data_dir))
     silver = store.write("transaction", silver_from_landing(landing2, SECOND_RUN))
     g = build_gold(spark, silver, SECOND_RUN)
-    built = {name: store.write(name, df) for name, df in build_marts(g).items()}
+    built = {}
+    for name, df in build_marts(g).items():
+        built[name] = spark.table(materialize(store, df, "marts", name))
     null_int = F.lit(None).cast("int")
     null_str = F.lit(None).cast("string")
     monthly = built["agg_sales_monthly"].select(

@@ -359,6 +359,22 @@ SILVER_AFTER_FEED = (
 )
 
 
+_SILVER2 = _silver(LANDING_AFTER_FEED, "2025-07-01 00:00:00")
+
+MARTS_AFTER_FEED = (
+    f"WITH {SPELLINGS_CTE}, s AS ({_SILVER2}), m AS ({_monthly('SELECT * FROM s')}) "
+    "SELECT 'monthly' AS mart, year, month, quarter, NULL::VARCHAR AS customer_id, NULL::VARCHAR AS country, "
+    "monthly_revenue AS revenue FROM m UNION ALL "
+    f"SELECT 'customer', NULL, NULL, NULL, customer_id, NULL, {_revenue()} FROM s GROUP BY customer_id UNION ALL "
+    f"SELECT 'country', NULL, NULL, NULL, NULL, customer_country, {_revenue()} FROM s GROUP BY customer_country"
+)
+
+REJECTS_BY_FILE_AND_REASON = (
+    "SELECT source_file, reject_reason, max(received_at) AS received_at, count(*) AS rows "
+    f"FROM ({JUDGED_FEED}) WHERE reject_reason IS NOT NULL GROUP BY 1, 2"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -382,6 +398,8 @@ def oracle_queries() -> dict[str, str]:
         "landing_upsert": LANDING_AFTER_ONE_BATCH,
         "incremental_merge": LANDING_MERGED_WITH_LATEST_FEED,
         "file_load_audit": FILE_AUDIT,
+        "feed_rejects": REJECTS_BY_FILE_AND_REASON,
+        "publish_marts": MARTS_AFTER_FEED,
         "check_not_null": NULL_COUNTS,
         "check_unique": REPEATED_VALUE_COUNTS,
         "date_spine": SALES_PER_CALENDAR_DAY,
