@@ -65,7 +65,10 @@ def _store(spark, name) -> TableStore:
 
 
 def _gold_from_landing(spark, data_dir, run_ts=FIRST_RUN):
-    silver = silver_from_landing(_landing(spark, data_dir), run_ts)
+    """Gold tables over silver, which is stored once so that the fact and every
+    dimension read the same silver instead of recomputing it."""
+    store = _store(spark, "silver")
+    silver = store.write("transaction", silver_from_landing(_landing(spark, data_dir), run_ts))
     return build_gold(spark, silver, run_ts)
 
 
