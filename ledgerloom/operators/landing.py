@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedup import latest_feed_version
 from ledgerloom.operators.incremental import incremental_merge, ts_literal
-from ledgerloom.schemas import CSV_COLUMNS
+from ledgerloom.schemas import CSV_COLUMNS, LANDING_COLUMNS
 
 
 def landing_upsert(
@@ -87,3 +87,27 @@ def apply_files_by_column(
         "load_timestamp",
     )
     return incremental_merge(landing, delta.select(*landing.columns), [key])
+
+
+def version_order() -> list:
+    """Order of landing row versions: any feed version beats an initial landing
+    row, then the later arrival, then the later file name."""
+    return [F.col("version_file").isNotNull(), "load_timestamp", "version_file"]
+
+
+def versioned_landing(rows: DataFrame) -> DataFrame:
+    """Landing rows as versions that no file wrote (``version_file`` NULL)."""
+    return rows.select(*LANDING_COLUMNS, F.lit(None).cast("string").alias("version_file"))
+
+
+def feed_versions(feed_rows: DataFrame) -> DataFrame:
+    """Feed rows as landing versions stamped with their file's arrival."""
+    return feed_rows.select(
+        *CSV_COLUMNS,
+        F.col("received_at").alias("load_timestamp"),
+        F.col("source_file").alias("version_file"),
+    )
+
+
+def without_version(state: DataFrame) -> DataFrame:
+    return state.select(*LANDING_COLUMNS)

@@ -19,10 +19,18 @@ from pyspark.sql.utils import AnalysisException
 from ledgerloom.operators import quality as qa
 from ledgerloom.operators import warehouse as wh
 from ledgerloom.operators.incremental import incremental_merge
-from ledgerloom.operators.landing import apply_feed_files
+from ledgerloom.operators.dedup import latest_feed_version
+from ledgerloom.operators.landing import (
+    apply_feed_files,
+    feed_versions,
+    version_order,
+    versioned_landing,
+    without_version,
+)
 from ledgerloom.plans.build import Gold, build_gold, build_marts, feed_batches
 from ledgerloom.schemas import LANDING_COLUMNS
 from ledgerloom.sources.tables import TableStore
+from ledgerloom.sources.version_log import KeyedVersionLog
 
 LAYERS = ("bronze", "silver", "gold", "marts")
 REPORT_COLUMNS = ["rule_id", "layer", "model", "column_name", "test", "failures", "status"]
@@ -176,47 +184,43 @@ def load_files_resumable(
     """Apply feed files to landing in arrival order, resumable after a stop.
 
     Files are ordered by ``received_at`` then name and applied in groups of
-    ``files_per_commit`` (all at once by default).  Each group's new landing
-    table is published atomically and then the group's files are recorded
-    as applied; a restart skips recorded files and resumes with the first
-    unapplied one.  A group interrupted before its record is applied again
-    in full, which is harmless because applying a file twice equals once.
-    The file list (names and times only) is collected to plan the groups.
+    ``files_per_commit`` (all at once by default).  Each group appends its
+    row versions to the landing version log (an atomic write of the group's
+    rows only) and then records its files as applied; a restart skips
+    recorded files and resumes with the first unapplied group.  A group
+    interrupted before its record is applied again in full, which changes
+    nothing because the latest version per id wins.  The final landing
+    table is written once at the end.  The file list (names and times only)
+    is collected to plan the groups.
     """
+    log = KeyedVersionLog(store, "landing", ["transaction_id"], version_order())
+    if not log.has_base():
+        log.start(versioned_landing(landing.select(*LANDING_COLUMNS)))
     applied_path = f"{store.root}/_applied_files"
     try:
         applied = {r["source_file"] for r in spark.read.schema("source_file string").json(applied_path).collect()}
     except AnalysisException:
         applied = set()
-    files = (
-        feed.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
+    files = [
+        r["source_file"]
+        for r in feed.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
         .orderBy("received_at", "source_file").collect()
-    )
-    pending = [r["source_file"] for r in files if r["source_file"] not in applied]
-    size = files_per_commit or max(len(pending), 1)
-    for start in range(0, len(pending), size):
-        group = pending[start:start + size]
+    ]
+    size = files_per_commit or max(len(files), 1)
+    for number, start in enumerate(range(0, len(files), size)):
+        group = files[start:start + size]
+        if all(f in applied for f in group):
+            continue
         if interrupt is not None:
             interrupt(f"group:{group[0]}")
-        current = store.read("landing_txn")
-        base = landing.select(*LANDING_COLUMNS) if current is None else current
-        rows = feed.where(F.col("source_file").isin(group))
-        accepted, rejected = feed_batches(rows)
-        store.write("landing_rejects", _append(store, "landing_rejects", rejected, group))
-        store.write(
-            "landing_txn",
-            apply_feed_files(base, accepted),
-            before_commit=(lambda n: interrupt(f"commit:{n}")) if interrupt else None,
+        accepted, rejected = feed_batches(feed.where(F.col("source_file").isin(group)))
+        store.write(f"landing_rejects/group-{number}", rejected)
+        log.append(
+            number,
+            feed_versions(latest_feed_version(accepted)),
+            before_commit=(lambda n: interrupt("commit:landing_txn")) if interrupt else None,
         )
         spark.createDataFrame([(f,) for f in group], "source_file string").coalesce(1).write.mode(
             "append"
         ).json(applied_path)
-    return store.read("landing_txn")
-
-
-def _append(store: TableStore, name: str, rows: DataFrame, files: list[str]) -> DataFrame:
-    """Earlier rows of ``name`` from other files, plus ``rows``."""
-    old = store.read(name)
-    if old is None:
-        return rows
-    return old.where(~F.col("source_file").isin(files)).unionByName(rows)
+    return store.write("landing_txn", without_version(log.current()))

@@ -2,13 +2,13 @@
 
 The feed arrives as Parquet files (one folder per delivered file).  A
 Structured Streaming query reads them with an explicit schema and hands
-each micro-batch to ``foreachBatch``, which merges it into state tables of
-a ``TableStore``.  Every merge keeps, per key, the latest version by the
-file's arrival time and name, so it is idempotent and independent of the
-order in which files are read: a file replayed after a restart changes
-nothing and a late file lands where its arrival time puts it.  Progress is
-checkpointed by Spark in a folder of the shared store; each state table
-version is published atomically.
+each micro-batch to ``foreachBatch``.  A micro-batch appends its row
+versions to a ``KeyedVersionLog`` (cost of the batch only; every few batches
+the log is folded into a new base).  The current table is the latest
+version per key by the file's arrival time and name, so replaying a batch
+after a restart changes nothing and files land where their arrival time
+puts them, whatever order they are read in.  Spark checkpoints the stream's
+progress in the shared store.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ from ledgerloom.operators import marts
 from ledgerloom.operators import warehouse as wh
 from ledgerloom.operators.conform import split_rejects
 from ledgerloom.operators.dedup import feed_missing_to_null, keep_latest, latest_feed_version
+from ledgerloom.operators.landing import feed_versions, version_order, versioned_landing, without_version
 from ledgerloom.plans.build import FIRST_RUN
 from ledgerloom.schemas import CSV_COLUMNS, FEED_SCHEMA, LANDING_COLUMNS
 from ledgerloom.sources.tables import TableStore
+from ledgerloom.sources.version_log import KeyedVersionLog
 
-
-def version_order() -> list:
-    """Feed versions beat the initial landing rows; then arrival time, then file."""
-    return [F.col("version_file").isNotNull(), "load_timestamp", "version_file"]
+# Appended batches folded into a new base after this many micro-batches.
+COMPACT_EVERY = 8
 
 
 class StopStream(Exception):
@@ -76,74 +76,60 @@ def run_file_stream(
     return True
 
 
-def _versioned(landing_rows: DataFrame) -> DataFrame:
-    return landing_rows.select(*LANDING_COLUMNS, F.lit(None).cast("string").alias("version_file"))
-
-
-def _file_versions(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows of the batch with markers NULLed, rejected rows)."""
-    return split_rejects(feed_missing_to_null(batch))
-
-
-def _as_state(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *CSV_COLUMNS,
-        F.col("received_at").alias("load_timestamp"),
-        F.col("source_file").alias("version_file"),
-    )
+def _maybe_compact(log: KeyedVersionLog, batch_id: int) -> None:
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        log.compact()
 
 
-def landing_updater(store: TableStore, initial: DataFrame, state: str = "landing_state"):
-    """foreachBatch function applying feed files to a landing state table."""
+def landing_updater(store: TableStore, initial: DataFrame):
+    """(foreachBatch function applying feed files to landing, reader of the current landing)."""
+    log = KeyedVersionLog(store, "landing", ["transaction_id"], version_order())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = _file_versions(batch)
+        if not log.has_base():
+            log.start(versioned_landing(initial))
+        accepted, rejected = split_rejects(feed_missing_to_null(batch))
         store.write(f"landing_rejects/batch-{batch_id}", rejected)
-        current = store.read(state)
-        current = _versioned(initial) if current is None else current
-        latest = _as_state(latest_feed_version(accepted))
-        store.write(state, keep_latest(current.unionByName(latest), ["transaction_id"], version_order()))
+        log.append(batch_id, feed_versions(latest_feed_version(accepted)))
+        _maybe_compact(log, batch_id)
 
-    return apply
+    return apply, lambda: without_version(log.current())
 
 
-def quarantine_updater(store: TableStore, initial_landing: DataFrame, state: str = "quarantine_state"):
-    """foreachBatch function keeping the latest quantity-less version of each raw id."""
+def quarantine_updater(store: TableStore, initial_landing: DataFrame):
+    """(foreachBatch function keeping the latest quantity-less version of each raw id, reader)."""
+    log = KeyedVersionLog(store, "quarantine", ["transaction_id"], version_order())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted, _ = _file_versions(batch)
-        per_file = keep_latest(
-            accepted, ["transaction_id", "source_file"], ["received_at"] + CSV_COLUMNS
-        )
-        missing = _as_state(per_file.where(F.col("quantity").isNull()))
-        current = store.read(state)
-        if current is None:
-            current = _versioned(wh.missing_quantity(initial_landing.select(*LANDING_COLUMNS)))
-        store.write(state, keep_latest(current.unionByName(missing), ["transaction_id"], version_order()))
+        if not log.has_base():
+            log.start(versioned_landing(wh.missing_quantity(initial_landing.select(*LANDING_COLUMNS))))
+        accepted, _ = split_rejects(feed_missing_to_null(batch))
+        per_file = keep_latest(accepted, ["transaction_id", "source_file"], ["received_at"] + CSV_COLUMNS)
+        log.append(batch_id, feed_versions(per_file.where(F.col("quantity").isNull())))
+        _maybe_compact(log, batch_id)
 
-    return apply
+    return apply, lambda: without_version(log.current())
 
 
-def monthly_revenue_updater(spark: SparkSession, store: TableStore, sales: str = "sales_state"):
-    """foreachBatch function keeping per-sale state and rewriting the monthly mart.
+def monthly_revenue_updater(spark: SparkSession, store: TableStore):
+    """(foreachBatch function keeping per-sale state and rewriting the monthly mart, reader).
 
     The state holds the latest delivered version of every raw id, so a
     corrected sale replaces its earlier version; the mart is recomputed
-    from the state and so reflects late and corrected sales in any month.
+    from the state after each micro-batch and so reflects late and
+    corrected sales in any month.
     """
+    order = ["received_at", "source_file"] + CSV_COLUMNS
+    log = KeyedVersionLog(store, "sales", ["transaction_id"], order)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = feed_missing_to_null(batch).where(F.col("transaction_id").isNotNull())
-        current = store.read(sales)
-        merged = rows if current is None else current.unionByName(rows)
-        state = store.write(sales, latest_feed_version(merged))
+        log.append(batch_id, latest_feed_version(rows))
+        _maybe_compact(log, batch_id)
+        state = log.current()
         landing_like = state.withColumn("load_timestamp", F.col("received_at")).select(*LANDING_COLUMNS)
         silver = wh.silver_transactions(landing_like, FIRST_RUN)
         mart = marts.agg_sales_monthly(wh.transaction_fct(silver, FIRST_RUN), cal.date_dim(spark))
         store.write("agg_sales_monthly", mart)
 
-    return apply
-
-
-def without_version(state: DataFrame) -> DataFrame:
-    return state.select(*LANDING_COLUMNS)
+    return apply, lambda: store.read("agg_sales_monthly")
