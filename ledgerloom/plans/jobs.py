@@ -383,9 +383,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_tables(spark: SparkSession, landing: DataFrame, run_ts=FIRST_RUN) -> dict[str, DataFrame]:
-    """Every layer of a warehouse built from ``landing``, by model name."""
-    silver = silver_from_landing(landing, run_ts)
+def warehouse_tables(spark: SparkSession, landing: DataFrame, store: TableStore, run_ts=FIRST_RUN) -> dict[str, DataFrame]:
+    """Every layer of a warehouse built from ``landing``, by model name.
+
+    Silver is stored once; the fact, dimensions and marts are lazy plans over
+    the stored silver, so each is computed where a check reads it.
+    """
+    silver = store.write("transaction", silver_from_landing(landing, run_ts))
     g = build_gold(spark, silver, run_ts)
     tables = {
         "customer_transactions": wh.bronze_transactions(landing),
@@ -401,12 +405,10 @@ def warehouse_tables(spark: SparkSession, landing: DataFrame, run_ts=FIRST_RUN)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All enabled rules graded over a warehouse built from landing; stored."""
+    """All enabled rules graded over a warehouse built from landing; the report is stored."""
     store = _store(spark, "quality_report")
-    landing = _landing(spark, data_dir)
-    built = warehouse_tables(spark, landing)
-    stored = {name: store.write(name, df) for name, df in built.items()}
-    report = qa.quality_report(stored, read_input(spark, data_dir, "check_rules"))
+    tables = warehouse_tables(spark, _landing(spark, data_dir), store)
+    report = qa.quality_report(tables, read_input(spark, data_dir, "check_rules"))
     return store.write("quality_report", report.drop("layer"))
 
 

@@ -76,8 +76,8 @@ def run_file_stream(
     return True
 
 
-def _maybe_compact(log: KeyedVersionLog, batch_id: int) -> None:
-    if (batch_id + 1) % COMPACT_EVERY == 0:
+def _maybe_compact(log: KeyedVersionLog, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    if (batch_id + 1) % every == 0:
         log.compact()
 
 
@@ -117,7 +117,9 @@ def monthly_revenue_updater(spark: SparkSession, store: TableStore):
     The state holds the latest delivered version of every raw id, so a
     corrected sale replaces its earlier version; the mart is recomputed
     from the state after each micro-batch and so reflects late and
-    corrected sales in any month.
+    corrected sales in any month.  Since the mart reads the whole state
+    anyway, the log is folded after every batch so that the mart reads
+    one deduplicated base.
     """
     order = ["received_at", "source_file"] + CSV_COLUMNS
     log = KeyedVersionLog(store, "sales", ["transaction_id"], order)
@@ -125,7 +127,7 @@ def monthly_revenue_updater(spark: SparkSession, store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = feed_missing_to_null(batch).where(F.col("transaction_id").isNotNull())
         log.append(batch_id, latest_feed_version(rows))
-        _maybe_compact(log, batch_id)
+        log.compact()
         state = log.current()
         landing_like = state.withColumn("load_timestamp", F.col("received_at")).select(*LANDING_COLUMNS)
         silver = wh.silver_transactions(landing_like, FIRST_RUN)
