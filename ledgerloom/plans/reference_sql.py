@@ -374,6 +374,98 @@ REJECTS_BY_FILE_AND_REASON = (
     f"FROM ({JUDGED_FEED}) WHERE reject_reason IS NOT NULL GROUP BY 1, 2"
 )
 
+_S1 = _silver("SELECT * FROM landing_txn", "2025-01-01 00:00:00")
+
+SPELLED_QUANTITIES = (
+    "SELECT transaction_id, quantity, CASE WHEN quantity IS NULL THEN NULL ELSE "
+    "(CASE WHEN c < 0 THEN 'minus ' ELSE '' END) || "
+    f"({_spelled('CAST(trunc(abs(c)) AS BIGINT)')}) END AS reading "
+    "FROM (SELECT transaction_id, quantity, round(CAST(quantity AS DECIMAL(38,10)), 2) AS c FROM landing_txn)"
+)
+
+KEY_COLLISIONS = f"""
+WITH k AS (
+  SELECT source_id, load_timestamp,
+         {_md5('customer_first_name', 'customer_last_name', 'customer_email', 'customer_phone', 'product_name', 'd')}
+           AS transaction_id
+  FROM (SELECT *, {_parse_date('transaction_date')} AS d FROM ({_cleaned('SELECT * FROM landing_txn')}))),
+r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY load_timestamp DESC, source_id DESC) AS rn
+      FROM k)
+SELECT transaction_id, count(*) AS rows, list_sort(list(source_id)) AS source_ids,
+       max(CASE WHEN rn = 1 THEN source_id END) AS kept_id
+FROM r GROUP BY transaction_id HAVING count(*) > 1"""
+
+
+def _failure(col: str) -> str:
+    v = _trim(col)
+    if col == "transaction_date":
+        reason = (f"CASE WHEN {_canonical_date(v)} IS NULL THEN 'no_shape' "
+                  f"WHEN {_parse_date(v)} IS NULL THEN 'invalid_date' END")
+        return (f"SELECT transaction_id AS source_id, '{col}' AS column_name, {col} AS raw_value, {reason} AS reason "
+                f"FROM landing_txn WHERE {v} IS NOT NULL")
+    reason = (f"CASE WHEN {_is_phrase(v)} THEN CASE WHEN s.num IS NULL THEN 'unknown_words' END "
+              f"WHEN NOT {_is_numeral(v)} THEN 'not_a_number' END")
+    return (f"SELECT l.transaction_id AS source_id, '{col}' AS column_name, l.{col} AS raw_value, {reason} AS reason "
+            f"FROM landing_txn l LEFT JOIN spellings s ON {_is_phrase(v.replace(col, 'l.' + col))} "
+            f"AND s.spell_key = {_phrase_key(v.replace(col, 'l.' + col))} WHERE {v.replace(col, 'l.' + col)} IS NOT NULL")
+
+
+PARSE_FAILURES = (
+    f"WITH {SPELLINGS_CTE}, f AS ({_failure('transaction_date')} UNION ALL {_failure('price')} "
+    f"UNION ALL {_failure('tax')}) SELECT * FROM f WHERE reason IS NOT NULL"
+)
+
+ORPHAN_COUNTS = f"""
+WITH {SPELLINGS_CTE}, s AS ({_S1})
+SELECT 'customer_id' AS column_name, 'customer_dim' AS parent_model, 'id' AS parent_column,
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM s)) AS failures
+FROM s
+UNION ALL SELECT 'product_id', 'product_dim', 'id',
+       count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM s)) FROM s
+UNION ALL SELECT 'customer_location_id', 'location_dim', 'id',
+       count(*) FILTER (WHERE customer_location_id IS NOT NULL
+                        AND customer_location_id NOT IN (SELECT customer_location_id FROM s)) FROM s
+UNION ALL SELECT 'transaction_date', 'date_dim', 'date',
+       count(*) FILTER (WHERE transaction_date IS NOT NULL
+                        AND (transaction_date < DATE '2020-01-01' OR transaction_date >= DATE '2050-12-31')) FROM s"""
+
+_FACT = ("transaction_id, customer_id, product_id, customer_location_id, transaction_date, quantity, price, tax, "
+         "load_timestamp")
+
+FACT_WITH_CALENDAR = (
+    f"WITH {SPELLINGS_CTE} SELECT {_FACT}, year(transaction_date) AS year_number, "
+    "month(transaction_date) AS month_of_year, quarter(transaction_date) AS quarter_of_year "
+    f"FROM ({_S1}) WHERE transaction_date >= DATE '2020-01-01' AND transaction_date < DATE '2050-12-31'"
+)
+
+FACT_WITH_CUSTOMER = (
+    f"WITH {SPELLINGS_CTE} SELECT transaction_id, customer_id, quantity, price, customer_first_name AS first_name, "
+    f"customer_last_name AS last_name, customer_email AS email, customer_phone AS phone FROM ({_S1})"
+)
+
+FACT_WITH_LOCATION = (
+    f"WITH {SPELLINGS_CTE} SELECT transaction_id, customer_location_id, quantity, price, customer_city AS city, "
+    f"customer_country AS country FROM ({_S1})"
+)
+
+QUARANTINE_AFTER_TWO_RUNS = (
+    f"WITH r2 AS (SELECT * FROM ({LANDING_AFTER_FEED}) WHERE quantity IS NULL) "
+    f"SELECT * FROM r2 UNION ALL SELECT {LANDING} FROM landing_txn "
+    "WHERE quantity IS NULL AND transaction_id NOT IN (SELECT transaction_id FROM r2)"
+)
+
+_DELTA_SILVER = _silver(
+    f"SELECT * FROM ({LANDING_AFTER_FEED}) WHERE load_timestamp > TIMESTAMP '2025-01-01 00:00:00'",
+    "2025-07-01 00:00:00",
+)
+
+SILVER_AFTER_TWO_RUNS = (
+    f"WITH {SPELLINGS_CTE}, s1 AS ({_S1}), d AS ({_DELTA_SILVER}) "
+    "SELECT * FROM s1 WHERE transaction_id NOT IN (SELECT transaction_id FROM d) UNION ALL SELECT * FROM d"
+)
+
+FACT_AFTER_TWO_RUNS = f"SELECT {_FACT} FROM ({SILVER_AFTER_TWO_RUNS})"
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -400,6 +492,17 @@ def oracle_queries() -> dict[str, str]:
         "file_load_audit": FILE_AUDIT,
         "feed_rejects": REJECTS_BY_FILE_AND_REASON,
         "publish_marts": MARTS_AFTER_FEED,
+        "spell_numbers": SPELLED_QUANTITIES,
+        "silver_key_collisions": KEY_COLLISIONS,
+        "parse_failures": PARSE_FAILURES,
+        "check_relationships": ORPHAN_COUNTS,
+        "fact_date_join": FACT_WITH_CALENDAR,
+        "fact_customer_join": FACT_WITH_CUSTOMER,
+        "fact_location_join": FACT_WITH_LOCATION,
+        "quarantine_refresh": QUARANTINE_AFTER_TWO_RUNS,
+        "build_silver_incremental": SILVER_AFTER_TWO_RUNS,
+        "build_gold_incremental": FACT_AFTER_TWO_RUNS,
+        "materialize_view": AGG_SALES_COUNTRY,
         "check_not_null": NULL_COUNTS,
         "check_unique": REPEATED_VALUE_COUNTS,
         "date_spine": SALES_PER_CALENDAR_DAY,
