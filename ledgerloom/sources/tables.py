@@ -82,15 +82,29 @@ def namespace_name(layer: str, prefix: str | None = None) -> str:
     return layer if not prefix else f"{prefix}_{layer}"
 
 
+def _catalog_kind(spark: SparkSession, namespace: str, name: str) -> str | None:
+    """'VIEW', 'EXTERNAL', 'MANAGED' or None when the name is free."""
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        return None
+    return spark.catalog.getTable(f"{namespace}.{name}").tableType
+
+
 def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
-    """Point catalog table ``namespace.name`` at ``path`` (create or repoint)."""
+    """Point catalog table ``namespace.name`` at ``path`` (create or repoint).
+
+    A view of the same name is replaced by the table.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
+    kind = _catalog_kind(spark, namespace, name)
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {qualified}")
+        kind = None
+    if kind is None:
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    else:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.catalog.refreshTable(f"{namespace}.{name}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     return f"{namespace}.{name}"
 
 
@@ -109,7 +123,15 @@ def materialize_table(
 
 
 def materialize_view(spark: SparkSession, namespace: str, name: str, sql: str) -> str:
-    """Publish ``sql`` (over catalog tables) as a view recomputed on every read."""
+    """Publish ``sql`` (over catalog tables) as a view recomputed on every read.
+
+    An external table of the same name is unregistered first (its files stay).
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    kind = _catalog_kind(spark, namespace, name)
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE `{namespace}`.`{name}`")
+    elif kind == "MANAGED":
+        raise ValueError(f"{namespace}.{name} is a managed table; not replacing it with a view")
     spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {sql}")
     return f"{namespace}.{name}"

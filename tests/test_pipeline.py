@@ -151,3 +151,26 @@ def test_csv_reader_dialect(spark):
     assert got["3"].customer_city == "multi\nline" and got["3"].line_no == 5
     p = problems.first()
     assert (p.records, p.empty_records, p.malformed_records) == (3, 1, 1)
+
+
+def test_view_follows_replaced_tables(spark):
+    from decimal import Decimal
+
+    from ledgerloom.operators.marts import country_revenue_sql
+    from ledgerloom.sources.tables import materialize_table, materialize_view
+
+    store = fresh_store(spark, "view")
+    fact = spark.createDataFrame(
+        [("t1", "c", "p", "L1", None, 2, 1.5, 0.1, None), ("t2", "c", "p", "L2", None, 1, 4.0, 0.1, None)],
+        "transaction_id string, customer_id string, product_id string, customer_location_id string, "
+        "transaction_date date, quantity int, price double, tax double, load_timestamp timestamp_ntz",
+    )
+    locations = spark.createDataFrame([("L1", "Town", "X"), ("L2", "City", None)], "id string, city string, country string")
+    prefix = "viewtest"
+    f = materialize_table(store, fact, "gold", "transaction_fct", prefix=prefix)
+    loc = materialize_table(store, locations, "gold", "location_dim", prefix=prefix)
+    view = materialize_view(spark, f"{prefix}_marts", "agg_sales_country", country_revenue_sql(f, loc))
+    assert {r.country: r.monthly_revenue for r in spark.table(view).collect()} == {
+        "X": Decimal("3.00"), None: Decimal("4.00")}
+    materialize_table(store, fact.where("transaction_id = 't1'"), "gold", "transaction_fct", prefix=prefix)
+    assert {r.country: r.monthly_revenue for r in spark.table(view).collect()} == {"X": Decimal("3.00")}
