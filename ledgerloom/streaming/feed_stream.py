@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from ledgerloom.functions.cleaning import blank_to_null
+from ledgerloom.functions.dates import parse_mixed_date
 from ledgerloom.operators import calendar as cal
 from ledgerloom.operators import marts
 from ledgerloom.operators import warehouse as wh
@@ -111,27 +113,65 @@ def quarantine_updater(store: TableStore, initial_landing: DataFrame):
     return apply, lambda: without_version(log.current())
 
 
+def sale_month(transaction_date) -> "F.Column":
+    """First day of the month of a raw transaction date, NULL when it does not parse."""
+    return F.trunc(parse_mixed_date(blank_to_null(transaction_date)), "month")
+
+
+def _monthly_mart(spark: SparkSession, sales: DataFrame) -> DataFrame:
+    landing_like = sales.withColumn("load_timestamp", F.col("received_at")).select(*LANDING_COLUMNS)
+    silver = wh.silver_transactions(landing_like, FIRST_RUN)
+    return marts.agg_sales_monthly(wh.transaction_fct(silver, FIRST_RUN), cal.date_dim(spark))
+
+
 def monthly_revenue_updater(spark: SparkSession, store: TableStore):
-    """(foreachBatch function keeping per-sale state and rewriting the monthly mart, reader).
-
-    The state holds the latest delivered version of every raw id, so a
-    corrected sale replaces its earlier version; the mart is recomputed
-    from the state after each micro-batch and so reflects late and
-    corrected sales in any month.  Since the mart reads the whole state
-    anyway, the log is folded after every batch so that the mart reads
-    one deduplicated base.
+    """(foreachBatch function keeping per-sale state and the monthly mart current, reader).
+
+    The state holds every delivered version of every raw id, each with its
+    sale month; the latest version per id is the sale.  A batch can change
+    revenue only in the months of its new versions and of the versions they
+    replace, so only those months are recomputed (from the latest versions of
+    the ids that have a version in them) and every other month's row is
+    kept.  Corrections and late files therefore update every month they
+    touch, however old.
     """
     order = ["received_at", "source_file"] + CSV_COLUMNS
     log = KeyedVersionLog(store, "sales", ["transaction_id"], order)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = feed_missing_to_null(batch).where(F.col("transaction_id").isNotNull())
-        log.append(batch_id, latest_feed_version(rows))
-        log.compact()
-        state = log.current()
-        landing_like = state.withColumn("load_timestamp", F.col("received_at")).select(*LANDING_COLUMNS)
-        silver = wh.silver_transactions(landing_like, FIRST_RUN)
-        mart = marts.agg_sales_monthly(wh.transaction_fct(silver, FIRST_RUN), cal.date_dim(spark))
-        store.write("agg_sales_monthly", mart)
+        new = latest_feed_version(rows).withColumn("sale_month", sale_month(F.col("transaction_date")))
+        new = store.write(f"sales_batches/batch-{batch_id}", new)
+        mart = store.read("agg_sales_monthly")
+        if mart is None or not log.parts():
+            log.append(batch_id, new)
+            store.write("agg_sales_monthly", _monthly_mart(spark, log.current().drop("sale_month")))
+            return
+        # The months are recorded before the batch is appended: after the
+        # append, a replay could no longer see the versions it replaced.
+        pending_name = f"sales_touched_months/batch-{batch_id}"
+        pending = store.read(pending_name)
+        if pending is None:
+            replaced = log.current(only_keys=new)
+            touched = (
+                new.select("sale_month").unionByName(replaced.select("sale_month"))
+                .where(F.col("sale_month").isNotNull()).distinct()
+            )
+            pending = store.write(pending_name, touched)
+        months = [r["sale_month"] for r in pending.collect()]
+        log.append(batch_id, new)
+        _maybe_compact(log, batch_id)
+        if not months:
+            return
+        in_months = [p.where(F.col("sale_month").isin(months)).select("transaction_id") for p in log.parts()]
+        ids = in_months[0]
+        for p in in_months[1:]:
+            ids = ids.unionByName(p)
+        latest = log.current(only_keys=ids).where(F.col("sale_month").isin(months))
+        fresh = _monthly_mart(spark, latest.drop("sale_month"))
+        first_days = [F.make_date(F.lit(m.year), F.lit(m.month), F.lit(1)) for m in months]
+        month_of_row = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+        kept = mart.where(~month_of_row.isin(*first_days))
+        store.write("agg_sales_monthly", kept.unionByName(fresh))
 
     return apply, lambda: store.read("agg_sales_monthly")
