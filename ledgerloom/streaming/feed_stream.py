@@ -132,8 +132,9 @@ def monthly_revenue_updater(spark: SparkSession, store: TableStore):
     revenue only in the months of its new versions and of the versions they
     replace, so only those months are recomputed (from the latest versions of
     the ids that have a version in them) and every other month's row is
-    kept.  Corrections and late files therefore update every month they
-    touch, however old.
+    kept; when a batch touches half of the months or more, the mart is
+    recomputed in one pass instead.  Corrections and late files therefore
+    update every month they touch, however old.
     """
     order = ["received_at", "source_file"] + CSV_COLUMNS
     log = KeyedVersionLog(store, "sales", ["transaction_id"], order)
@@ -141,10 +142,11 @@ def monthly_revenue_updater(spark: SparkSession, store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = feed_missing_to_null(batch).where(F.col("transaction_id").isNotNull())
         new = latest_feed_version(rows).withColumn("sale_month", sale_month(F.col("transaction_date")))
-        new = store.write(f"sales_batches/batch-{batch_id}", new)
+        stored_as = f"sales_batches/batch-{batch_id}"
+        new = store.write(stored_as, new)
         mart = store.read("agg_sales_monthly")
         if mart is None or not log.parts():
-            log.append(batch_id, new)
+            log.adopt(batch_id, store.current_path(stored_as))
             store.write("agg_sales_monthly", _monthly_mart(spark, log.current().drop("sale_month")))
             return
         # The months are recorded before the batch is appended: after the
@@ -159,10 +161,14 @@ def monthly_revenue_updater(spark: SparkSession, store: TableStore):
             )
             pending = store.write(pending_name, touched)
         months = [r["sale_month"] for r in pending.collect()]
-        log.append(batch_id, new)
+        log.adopt(batch_id, store.current_path(stored_as))
         _maybe_compact(log, batch_id)
         if not months:
             return
+        if 2 * len(months) >= mart.count():
+            # Most months change: one pass over the state is cheaper.
+            store.write("agg_sales_monthly", _monthly_mart(spark, log.current().drop("sale_month")))
+            return
         in_months = [p.where(F.col("sale_month").isin(months)).select("transaction_id") for p in log.parts()]
         ids = in_months[0]
         for p in in_months[1:]:
