@@ -598,30 +598,33 @@ def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(*args)
 
 
+FILES_PER_COMMIT = 8
+
+
 def resume_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A file-by-file landing load stopped inside a write, then resumed."""
+    """A landing load in groups of files, stopped while publishing a middle group, then resumed."""
     store = _store(spark, "landing_resume")
     landing, feed = _landing(spark, data_dir), _feed(spark, data_dir)
     files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.max("received_at").alias("t"))
              .orderBy("t", "source_file").collect()]
-    stop_file = files[len(files) // 2] if files else ""
+    middle = (len(files) // 2 // FILES_PER_COMMIT) * FILES_PER_COMMIT
+    hook = _stop_when_publishing(files[middle]) if files else None
     try:
-        load_files_resumable(spark, store, landing, feed, files_per_commit=8,
-                             interrupt=stop_at("commit:landing_txn") if not stop_file else _stop_in_group(stop_file))
+        load_files_resumable(spark, store, landing, feed, FILES_PER_COMMIT, interrupt=hook)
     except Interrupted:
         pass
-    return load_files_resumable(spark, store, landing, feed, files_per_commit=8)
+    return load_files_resumable(spark, store, landing, feed, FILES_PER_COMMIT)
 
 
-def _stop_in_group(first_file: str):
-    """Stop when the group holding ``first_file`` is about to be published."""
+def _stop_when_publishing(first_file: str):
+    """Stop when the group starting with ``first_file`` is about to be published."""
     state = {"armed": False}
 
-    def hook(p: str) -> None:
-        if p.startswith("group:"):
+    def hook(point: str) -> None:
+        if point == f"group:{first_file}":
             state["armed"] = True
-        if state["armed"] and p == "commit:landing_txn":
-            raise Interrupted(p)
+        if state["armed"] and point == "commit:landing_txn":
+            raise Interrupted(point)
     return hook
 
 

@@ -153,3 +153,23 @@ def test_surrogate_key_examples(spark):
     ]
     pair = spark.createDataFrame([("a-b", "c"), ("a", "b-c")], "x string, y string")
     assert pair.select(surrogate_key(F.col("x"), F.col("y"))).distinct().count() == 1
+
+
+def test_every_shape_round_trips(spark):
+    import random
+
+    rng = random.Random(7)
+    days = [dt.date(1970, 1, 1) + dt.timedelta(days=rng.randrange(0, 36500)) for _ in range(400)]
+    days = [d for d in days if d.year < 2070]
+    shapes = [
+        lambda d: d.strftime("%Y-%m-%d"),
+        lambda d: d.strftime("%d-%m-%Y"),
+        lambda d: d.strftime("%d/%m/%Y"),
+        lambda d: d.strftime("%Y/%m/%d"),
+        lambda d: d.strftime("%d-%m-%y"),
+        lambda d: d.strftime("%Y-%m-%d 13:45:59"),
+    ]
+    rows = [(shape(d), d) for d in days for shape in shapes]
+    df = spark.createDataFrame(rows, "raw string, want date")
+    bad = df.where(parse_mixed_date(F.col("raw")) != F.col("want")).count()
+    assert bad == 0

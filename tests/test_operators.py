@@ -145,3 +145,15 @@ def test_grading_thresholds(spark):
     table = spark.createDataFrame(rows, "v string, w string, u string")
     out = {r.rule_id: (r.failures, r.status) for r in qa.quality_report({"t": table}, rules).collect()}
     assert out == {1: (20, "warn"), 2: (21, "error"), 3: (0, "pass")}
+
+
+def test_silver_raise_modes(spark):
+    rows = [landing_row("a"), landing_row("b", ts=T1)]
+    landing = spark.createDataFrame(rows, LANDING_SCHEMA)
+    assert wh.silver_transactions(landing, T2).count() == 1
+    with pytest.raises(Exception):
+        wh.silver_transactions(landing, T2, on_duplicate="raise").collect()
+    bad_date = spark.createDataFrame([landing_row("c", date="31-02-2024")], LANDING_SCHEMA)
+    assert wh.silver_transactions(bad_date, T2).first().transaction_date is None
+    with pytest.raises(Exception):
+        wh.silver_transactions(bad_date, T2, on_error="raise").collect()
