@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.dedup import latest_feed_version
+from ledgerloom.operators.dedup import keep_latest, latest_feed_version
 from ledgerloom.operators.incremental import incremental_merge, ts_literal
 from ledgerloom.schemas import CSV_COLUMNS, LANDING_COLUMNS
 
@@ -68,14 +68,15 @@ def apply_files_by_column(
     the stored value unchanged and is NULL for ids the file inserts.
     """
     non_key = [c for c in CSV_COLUMNS if c != key]
-    order = F.struct(
-        F.col("received_at"), F.col(file_column), *[F.col(c) for c in CSV_COLUMNS]
-    )
+    # Rows sharing an id within one file collapse first (greatest row wins),
+    # so across files each column only needs ordering by arrival and name.
+    per_file = keep_latest(accepted, [key, file_column], ["received_at"] + CSV_COLUMNS)
+    order = F.struct(F.col("received_at"), F.col(file_column))
     aggs = [F.max("received_at").alias("load_timestamp")]
     for c in non_key:
         aggs.append(F.max_by(F.col(c), F.when(F.col(f"has_{c}"), order)).alias(c))
         aggs.append(F.max(F.col(f"has_{c}").cast("int")).alias(f"any_{c}"))
-    per_id = accepted.groupBy(key).agg(*aggs)
+    per_id = per_file.groupBy(key).agg(*aggs)
     old = landing.select(key, *[F.col(c).alias(f"old_{c}") for c in non_key])
     joined = per_id.join(old, key, "left")
     delta = joined.select(
