@@ -46,7 +46,8 @@ def fresh_landing(spark, landing, feed):
 def test_refresh_skips_layers_after_error(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     landing, feed, rules = inputs(spark, data_dir)
-    report = refresh_warehouse(spark, fresh_store(spark, "gate"), landing, feed, rules, SECOND_RUN)
+    store = fresh_store(spark, "gate")
+    report = refresh_warehouse(spark, store, landing, feed, rules, SECOND_RUN)
     by_layer = {r.layer: r for r in report.groupBy("layer").agg(
         F.count_if(F.col("status") == "error").alias("errors"),
         F.count_if(F.col("status") == "skipped").alias("skipped"),
@@ -56,6 +57,12 @@ def test_refresh_skips_layers_after_error(spark, data_root):
     later = ["bronze", "silver", "gold", "marts"][["bronze", "silver", "gold", "marts"].index(first_error) + 1:]
     for layer in later:
         assert by_layer[layer].skipped == by_layer[layer].n
+    built = {"silver": ["transaction"], "gold": ["transaction_fct", "customer_dim", "date_dim"],
+             "marts": ["agg_sales_monthly", "agg_sales_country"]}
+    for layer in later:
+        for table in built.get(layer, []):
+            assert store.read(table) is None, f"{table} was written after an error"
+    assert store.read("missing_quantity") is not None and store.read("landing_rejects") is not None
 
 
 def test_resumable_load_equals_one_pass(spark, data_root):
