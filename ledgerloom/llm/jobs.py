@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, decontaminate, exact_dedup, secret_scan
+from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, secret_scan
 
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 CONTAMINATED_SHARE = 20
@@ -55,6 +55,11 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (CONTAMINATED_SHARE * F.col("n_hit") >= F.col("n_words"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of near-equal sets of five-word shingles."""
+    return jaccard_join.jaccard_components(read(spark, folder, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents and the one of each that stays."""
     return exact_dedup.exact_groups(read(spark, folder, "documents"))
