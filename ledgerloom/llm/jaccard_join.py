@@ -4,7 +4,7 @@ Two documents link when their shingle sets overlap enough; a document of n
 shingles then shares at least T = ceil(threshold * n) of them.
 
 1. Documents with equal sets form a class, represented by its least id.
-2. A class with more than n - T shingles that no other class has cannot link.
+2. A document with more than n - T shingles that no other has cannot link.
    Counting these on a fixed part of the hash range already sets most apart.
 3. The rest are ordered by how rare their shingles are; linked documents share one
    of their n - T + 1 rarest, so the families connected by those can be searched
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, shingle_hashes, text_buffer
 from ledgerloom.llm.components import components
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import likely_in, stored
 
 SHINGLE_WORDS = 5
 #: Documents link when overlap / union is at least this many hundredths.
@@ -81,32 +81,28 @@ def jaccard_components(
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limit = int(-(2**63) + COUNTED_SHARE * 2**64)
         for chunk in chunks(batches, "text"):
-            sets = list(shingle_sets(chunk.column("text"), size))
-            low = [x[: np.searchsorted(x, limit)] for x in sets]
-            names = np.array([np.frombuffer(_signature(x), np.int64)[0] for x in sets], np.int64)
-            rows = {"shingle": np.concatenate([*low, np.zeros(0, np.int64)]), "class": np.repeat(names, list(map(len, low)))}
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in rows.items()})
+            low = [x[: np.searchsorted(x, limit)] for x in shingle_sets(chunk.column("text"), size)]
+            holder = np.repeat(np.arange(len(low)), list(map(len, low)))
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate([*low, np.zeros(0, np.int64)])), "id": chunk.column("id").take(pa.array(holder))})
 
     measured = stored(source.mapInArrow(measure, f"id {id_type}, n bigint, signature binary"), "shingle-classes")
     classes = stored(measured.where("n > 0").groupBy("signature", "n").agg(F.min("id").alias("rep")), "shingle-classes")
-    spread = source.mapInArrow(counted, "shingle bigint, class bigint").groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("other"))
-    alone = spread.where("class = other").groupBy("class").agg(F.count("*").alias("alone"))
-    first_half = F.conv(F.hex(F.reverse(F.substring("signature", 1, 8))), 16, -10).cast("bigint")
-    possible = (
-        classes.withColumn("class", first_half)
-        .join(alone, "class", "left")
+    spread = source.mapInArrow(counted, f"shingle bigint, id {id_type}").groupBy("shingle").agg(F.min("id").alias("rep"), F.count("*").alias("documents"))
+    alone = spread.where("documents = 1").groupBy("rep").agg(F.count("*").alias("alone"))
+    possible = stored(
+        classes.join(alone, "rep", "left")
         .where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _required(F.col("n"), threshold))
-        .select("rep", "signature")
+        .select("rep", "signature"),
+        "shingle-candidates",
     )
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             sets = list(shingle_sets(chunk.column("text"), size))
-            same = pa.array([a == b for a, b in zip(map(_signature, sets), chunk.column("signature").to_pylist(), strict=True)], pa.bool_())
-            yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "shingles": pa.array(sets, pa.list_(pa.int64()))}).filter(same)
+            yield pa.RecordBatch.from_pydict({"rep": chunk.column("id"), "signature": pa.array(map(_signature, sets), pa.binary()), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    candidates = source.join(possible, F.col("id") == F.col("rep")).select("id", "text", "signature")
-    sets = stored(candidates.mapInArrow(sets_of, f"id {id_type}, shingles array<bigint>"), "shingle-sets")
+    likely = likely_in(source, "id", possible, "rep").mapInArrow(sets_of, f"rep {id_type}, signature binary, shingles array<bigint>")
+    sets = stored(likely.join(possible, ["rep", "signature"]).select(F.col("rep").alias("id"), "shingles"), "shingle-sets")
     links = stored(_search(sets, id_type, threshold), "shingle-links")
     found = components(links, "a", "b")
     grouped = classes.join(found, F.col("rep") == F.col("node"), "left").select("signature", "n", F.coalesce("component", "rep").alias("component"))

@@ -3,12 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.session import new_run_dir
 
+#: Bits of a filter; 4 MB, whatever the number of keys.
+FILTER_BITS = 1 << 25
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back, which cuts its lineage."""
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def likely_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``column`` may be among ``keys``; at least all that are.
+
+    Keys are hashed into a bitmap of fixed size, which is broadcast.  A join that
+    follows then shuffles few rows it would drop; with very many keys the bitmap fills
+    up and lets more rows pass, which costs time but changes no result.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(place(key)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(key))).alias("_bits"))
+    placed = rows.withColumns({"_part": F.bitmap_bucket_number(place(column)), "_place": F.bitmap_bit_position(place(column))})
+    found = F.expr("(cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int) >> cast(_place % 8 as int)) & 1 = 1")
+    return placed.join(F.broadcast(bitmaps), "_part").where(found).select(rows.columns)
