@@ -82,8 +82,9 @@ def jaccard_components(
         limit = int(-(2**63) + COUNTED_SHARE * 2**64)
         for chunk in chunks(batches, "text"):
             low = [x[: np.searchsorted(x, limit)] for x in shingle_sets(chunk.column("text"), size)]
+            # Where two of the shortened hashes meet, a shingle counts as shared, which only keeps a document in.
             holder = np.repeat(np.arange(len(low)), list(map(len, low)))
-            yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate([*low, np.zeros(0, np.int64)])), "id": chunk.column("id").take(pa.array(holder))})
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate([*low, np.zeros(0, np.int64)]) >> 16), "id": chunk.column("id").take(pa.array(holder))})
 
     measured = stored(source.mapInArrow(measure, f"id {id_type}, n bigint, signature binary"), "shingle-classes")
     classes = stored(measured.where("n > 0").groupBy("signature", "n").agg(F.min("id").alias("rep")), "shingle-classes")
@@ -111,7 +112,8 @@ def jaccard_components(
 
 def _families(sets: DataFrame, threshold: int) -> DataFrame:
     """Sets that may link, by family: (id, family); linked sets are in one family."""
-    single = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # Shorter hashes move less data; where two meet, families only grow.
+    single = sets.select("id", F.size("shingles").alias("n"), F.shiftright(F.explode("shingles"), 24).alias("shingle"))
     common = single.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
     shared = single.join(common, "shingle").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
     # Shingles of one set only are the rarest; they come first and cannot be shared.
@@ -127,12 +129,12 @@ def _families(sets: DataFrame, threshold: int) -> DataFrame:
 def _search(sets: DataFrame, id_type: str, threshold: int) -> DataFrame:
     """Links (a, b) that connect whatever the join links."""
     families = _families(sets, threshold)
-    members = stored(sets.join(families, "id").withColumn("n", F.size("shingles").cast("bigint")), "shingle-families")
+    members = stored(sets.select("id", F.size("shingles").cast("bigint").alias("n")).join(families, "id"), "shingle-families")
     weights = members.groupBy("family").agg(F.sum("n").alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0] or 0
     tasks = max(1, round(3 * total / BLOCK_SHINGLES))
     blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES)
-    planned = members.join(weights, "family").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    planned = sets.join(members.join(weights, "family").drop("n"), "id").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     large = F.col("blocks") > 1
     dealt = planned.withColumn("other", other).select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, secret_scan
+from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, secret_scan
 
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 CONTAMINATED_SHARE = 20
@@ -60,6 +60,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.jaccard_components(read(spark, folder, "documents"))
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of lines, the lines that repeat earlier ones, and the documents those are in."""
+    docs = read(spark, folder, "documents")
+    removed = line_dedup.repeated_lines(docs)
+    found = removed.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("line_no", "keep_id", "keep_line_no"))).alias("repeated"),
+    )
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("bigint").alias("n_lines"))
+    joined = lines.join(found, "doc_id", "left")
+    repeated = F.coalesce("repeated", F.array().cast("array<struct<line_no:int,keep_id:bigint,keep_line_no:int>>"))
+    return joined.select("doc_id", "n_lines", F.size(repeated).cast("bigint").alias("n_repeated"), repeated.alias("repeated"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents and the one of each that stays."""
     return exact_dedup.exact_groups(read(spark, folder, "documents"))
