@@ -113,7 +113,7 @@ def jaccard_components(
 def _families(sets: DataFrame, threshold: int) -> DataFrame:
     """Sets that may link, by family: (id, family); linked sets are in one family."""
     # Shorter hashes move less data; where two meet, families only grow.
-    single = sets.select("id", F.size("shingles").alias("n"), F.shiftright(F.explode("shingles"), 24).alias("shingle"))
+    single = sets.select("id", F.size("shingles").alias("n"), F.explode(F.transform("shingles", lambda x: F.shiftright(x, 24))).alias("shingle"))
     common = single.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
     shared = single.join(common, "shingle").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
     # Shingles of one set only are the rarest; they come first and cannot be shared.

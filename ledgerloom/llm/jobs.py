@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, secret_scan
+from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, secret_scan, toxicity
 
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 CONTAMINATED_SHARE = 20
@@ -22,6 +22,23 @@ def _spans(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training: a fifth of all, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_machine(docs: DataFrame, labels: DataFrame) -> toxicity.Machine:
+    """Train on the labelled documents that are not held out."""
+    return toxicity.train(toxicity.training_rows(docs, labels, ~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = read(spark, folder, "documents")
+    scored = toxicity.score_documents(docs, toxicity_machine(docs, read(spark, folder, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def secret_scan_report(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: how many of each base kind, a digest of their spans, and all spans."""
     found = secret_scan.find_secrets(read(spark, folder, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import new_run_dir
@@ -18,6 +18,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _marked(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_maybe``: whether ``column`` may be among ``keys``; true for all that are."""
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(place(key)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(key))).alias("_bits"))
+    placed = rows.withColumns({"_part": F.bitmap_bucket_number(place(column)), "_place": F.bitmap_bit_position(place(column))})
+    found = F.expr("(cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int) >> cast(_place % 8 as int)) & 1 = 1")
+    return placed.join(F.broadcast(bitmaps), "_part", "left").select(*rows.columns, F.coalesce(found, F.lit(False)).alias("_maybe"))
+
+
 def likely_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``column`` may be among ``keys``; at least all that are.
 
@@ -25,8 +37,15 @@ def likely_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFr
     follows then shuffles few rows it would drop; with very many keys the bitmap fills
     up and lets more rows pass, which costs time but changes no result.
     """
-    place = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
-    bitmaps = keys.groupBy(F.bitmap_bucket_number(place(key)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(key))).alias("_bits"))
-    placed = rows.withColumns({"_part": F.bitmap_bucket_number(place(column)), "_place": F.bitmap_bit_position(place(column))})
-    found = F.expr("(cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int) >> cast(_place % 8 as int)) & 1 = 1")
-    return placed.join(F.broadcast(bitmaps), "_part").where(found).select(rows.columns)
+    return _marked(rows, column, keys, key).where("_maybe").drop("_maybe")
+
+
+def surely_not_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``likely_in`` leaves out."""
+    return _marked(rows, column, keys, key).where("not _maybe").drop("_maybe")
+
+
+def without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is not among the stored ``keys`` of the same column; few of them move."""
+    doubtful = likely_in(rows, column, keys, column).join(keys, column, "left_anti").select(rows.columns)
+    return surely_not_in(rows, column, keys, column).unionByName(doubtful)
