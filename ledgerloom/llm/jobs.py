@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, secret_scan, toxicity
+from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, quality_model, secret_scan, toxicity
 
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 CONTAMINATED_SHARE = 20
@@ -72,6 +72,13 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (CONTAMINATED_SHARE * F.col("n_hit") >= F.col("n_words"))
 
 
+def fluent_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good, and whether it is kept."""
+    good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    docs = read(spark, folder, "documents").join(good, "doc_id", "left")
+    return quality_model.keep_fluent(docs, F.coalesce("good", F.lit(False)), held_out())
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of near-equal sets of five-word shingles."""
     return jaccard_join.jaccard_components(read(spark, folder, "documents"))
