@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, quality_model, secret_scan, toxicity
+from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, pii, quality_model, secret_scan, toxicity
 
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 CONTAMINATED_SHARE = 20
@@ -79,6 +80,12 @@ def fluent_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.keep_fluent(docs, F.coalesce("good", F.lit(False)), held_out())
 
 
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in SURROGATE_KEY or a new one."""
+    key = os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
+    return pii.replace_personal_data(read(spark, folder, "documents"), hashlib.blake2b(key, digest_size=32).digest())
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of near-equal sets of five-word shingles."""
     return jaccard_join.jaccard_components(read(spark, folder, "documents"))
