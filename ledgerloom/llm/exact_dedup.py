@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks, fold_ascii, text_buffer
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import likely_in, stored
 
 FIRST_DIGIT = 64
 SECOND_DIGIT = 1024
@@ -62,12 +62,10 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     open_groups = stored(groups.where(~ended).select("size", "head", F.monotonically_increasing_id().alias("group")), "radix-open")
     if open_groups.isEmpty():
         return _named(finished, id_column)
-    active = stored(
-        _keys(docs.where(F.octet_length(text_column) > FIRST_DIGIT), id_column, text_column, whole=True)
-        .join(open_groups, ["size", "head"])
-        .drop("head"),
-        "radix-texts",
-    )
+    spot = F.xxhash64("size", "head")
+    texts = _keys(docs.where(F.octet_length(text_column) > FIRST_DIGIT), id_column, text_column, whole=True)
+    likely = likely_in(texts.withColumn("spot", spot), "spot", open_groups.select(spot.alias("spot")), "spot").drop("spot")
+    active = stored(likely.join(open_groups, ["size", "head"]).drop("head"), "radix-texts")
     at, width = FIRST_DIGIT, SECOND_DIGIT
     while not active.isEmpty():
         digits = active.withColumn("digit", F.substring("body", at + 1, width))

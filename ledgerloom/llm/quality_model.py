@@ -137,7 +137,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
             score = known.freed[pair >> 16] + known.follows[pair & 65535]
             score[frequent] += known.gains[at[frequent]]
             size = chunk.num_rows
-            yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "pairs": pa.array(np.bincount(text, minlength=size)), "score": pa.array(np.bincount(text, score, size))})
+            yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "pairs": pa.array(np.bincount(text, minlength=size)), "score": pa.array(np.bincount(text, score, size).astype(float))})
 
     scored = stored(source.mapInArrow(alone, "id bigint, pairs bigint, score double"), "pair-scores")
     shards = max(1, round((scored.agg(F.sum("pairs")).first()[0] or 0) / SHARD_PAIRS))
@@ -167,7 +167,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
         first, second, n = pair[hit] >> 16, pair[hit] & 65535, n[at[hit]]
         gains = np.log1p((n - discounts[np.minimum(n, 3) - 1]) / total[first] / (freed[first] * follows[second]))
         documents, place = np.unique(ids[hit], return_inverse=True)
-        return pa.table({"id": documents, "score": np.bincount(place, gains, len(documents))})
+        return pa.table({"id": documents, "score": np.bincount(place, gains, len(documents)).astype(float)})
 
     asked = source.where("id is not null").mapInArrow(dealt, "shard bigint, pairs binary, ids binary").groupBy("shard")
     held = counts.withColumn("shard", F.col("pair") % shards).groupBy("shard")
