@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.byte_words import chunks
 
 #: Words kept by a task before it starts again with none; only speed depends on it.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 250_000
 _END = "\0"
 
 

@@ -88,12 +88,21 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's folded bytes."""
-        if not len(self.starts):
-            return np.zeros(0, _U64)
-        powers, inverses = _power_tables(len(self.folded) + 1)
-        sums = np.zeros(len(self.folded) + 1, _U64)
-        np.cumsum(_BYTE_CODES[self.folded] * powers[: len(self.folded)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
+        return range_hashes(self.folded, self.starts, self.ends)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, wherever it lies."""
+    if not len(starts):
+        return np.zeros(0, _U64)
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, _U64)
+    np.cumsum(codes[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+#: For a second hash that is independent of the first.
+OTHER_CODES = _BYTE_CODES[::-1].copy()
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ TRAINING_DOCUMENTS = 4000
 LANDMARKS = 256
 #: Words of clean texts that each training round adds, those scored most toxic.
 HARD_WORDS = 4000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 HIGHEST = 3
 PENALTY = 0.2
 _SPACED = re.compile(r"(?<!\w)(?:\w[\W_]{1,3}){2,}\w(?!\w)")
@@ -245,6 +245,7 @@ def score_documents(docs: DataFrame, machine: Machine, id_column: str = "doc_id"
         for chunk in chunks(batches, "text"):
             scores = score_texts(sent.value, chunk.column("text").to_pylist())
             yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "score": pa.array(scores, pa.float64())})
+        _known.clear()
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return source.mapInArrow(run, f"id {docs.schema[id_column].dataType.simpleString()}, score double").withColumnRenamed("id", id_column)
