@@ -31,7 +31,7 @@ SPANS = "array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint>
 
 
 class FmIndex:
-    """FM-index of a sequence of symbols from 1 up; 0 separates its parts."""
+    """FM-index of a sequence of symbols from 1 up that ends in its only 0."""
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         self.size = len(symbols)
@@ -92,7 +92,7 @@ class FmIndex:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order (rotations of a text that ends in 0)."""
+    """Start positions of all suffixes in sorted order (rotations of a sequence that ends in its only 0)."""
     size = len(symbols)
     rank, width = symbols.astype(np.int64), 1
     order = np.argsort(rank, kind="stable")
@@ -150,8 +150,9 @@ def search_shard(texts: pa.Array, windows: Windows) -> list[dict]:
     place = np.cumsum(sizes) - sizes
     source = np.arange(sizes.sum()) + np.repeat(begins - place, sizes)
     indexed = symbol[np.minimum(source, len(symbol) - 1)]
-    indexed[place + sizes - 1] = 0
-    index = FmIndex(indexed, len(windows.vocabulary) + 1)
+    indexed[place + sizes - 1] = len(windows.vocabulary) + 1
+    indexed[-1] = 0
+    index = FmIndex(indexed, len(windows.vocabulary) + 2)
     low, high = index.search(windows.patterns, windows.lengths)
     many = high - low
     if not many.sum():
