@@ -47,5 +47,7 @@ def blank_to_null(col: Column) -> Column:
 
 
 def quantity_to_int(col: Column) -> Column:
-    """Round half to even, then cast; ANSI casting fails outside the int range."""
-    return F.rint(col).cast("int")
+    """Round half to even to an int; a value outside the int range fails the job in any mode."""
+    whole = F.rint(col)
+    fits = whole.between(-(2**31), 2**31 - 1) | F.isnan(whole) | whole.isNull()
+    return F.when(fits, whole.cast("int")).otherwise(F.raise_error(F.concat(F.lit("quantity out of range: "), col.cast("string"))))

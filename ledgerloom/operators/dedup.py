@@ -48,15 +48,9 @@ def keep_latest(
     agg = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"), F.count(F.lit(1)).alias("_n"))
     key_cols = [F.col(k) for k in keys]
     if on_duplicate == "raise":
-        first = keys[0]
-        key_cols[0] = (
-            F.when(
-                F.col("_n") > 1,
-                F.raise_error(F.concat(F.lit("duplicate key: "), F.col(first).cast("string"))),
-            )
-            .otherwise(F.col(first))
-            .alias(first)
-        )
+        # A filter is evaluated whichever columns the caller reads.
+        message = F.concat(F.lit("duplicate key: "), F.coalesce(F.col(keys[0]).cast("string"), F.lit("NULL")))
+        agg = agg.where(F.when(F.col("_n") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     elif on_duplicate != "latest":
         raise ValueError("on_duplicate must be 'latest' or 'raise'")
     out = agg.select(*key_cols, *[F.col("_best")[c].alias(c) for c in payload])

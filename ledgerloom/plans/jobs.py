@@ -598,7 +598,8 @@ def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(*args)
 
 
-FILES_PER_COMMIT = 8
+#: A load commits this often, however many files there are.
+COMMITS = 4
 
 
 def resume_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -607,13 +608,14 @@ def resume_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, feed = _landing(spark, data_dir), _feed(spark, data_dir)
     files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.max("received_at").alias("t"))
              .orderBy("t", "source_file").collect()]
-    middle = (len(files) // 2 // FILES_PER_COMMIT) * FILES_PER_COMMIT
+    size = max(1, -(-len(files) // COMMITS))
+    middle = (len(files) // 2 // size) * size
     hook = _stop_when_publishing(files[middle]) if files else None
     try:
-        load_files_resumable(spark, store, landing, feed, FILES_PER_COMMIT, interrupt=hook)
+        load_files_resumable(spark, store, landing, feed, size, interrupt=hook)
     except Interrupted:
         pass
-    return load_files_resumable(spark, store, landing, feed, FILES_PER_COMMIT)
+    return load_files_resumable(spark, store, landing, feed, size)
 
 
 def _stop_when_publishing(first_file: str):

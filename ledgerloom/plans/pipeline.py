@@ -75,7 +75,7 @@ def refresh_warehouse(
     feed: DataFrame,
     rules: DataFrame,
     run_ts,
-    run_id: str = "refresh",
+    run_id: str | None = None,
     interrupt: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load the feed into landing, then build and check each layer in order.
@@ -83,9 +83,11 @@ def refresh_warehouse(
     ``landing`` is used only when the store holds no landing table yet.
     Layers below a layer with an error-level rule are not built and their
     rules are reported as 'skipped' with NULL failures.  ``interrupt(point)``
-    is called before each step and before each table is published.
+    is called before each step and before each table is published.  Steps are
+    logged under ``run_id``, by default made from ``run_ts``: the same call again
+    resumes an interrupted run, a later ``run_ts`` starts a new one.
     """
-    log = StepLog(store, run_id)
+    log = StepLog(store, run_id or f"refresh-{run_ts}")
     done = log.done()
 
     def hook(point: str) -> None:
@@ -187,7 +189,8 @@ def load_files_resumable(
     ``files_per_commit`` (all at once by default).  Each group appends its
     row versions to the landing version log (an atomic write of the group's
     rows only) and then records its files as applied; a restart skips
-    recorded files and resumes with the first unapplied group.  A group
+    recorded files and groups the others anew; so does a later load with more
+    files, wherever their names or arrival times fall.  A group
     interrupted before its record is applied again in full, which changes
     nothing because the latest version per id wins.  The final landing
     table is written once at the end.  The file list (names and times only)
@@ -206,11 +209,11 @@ def load_files_resumable(
         for r in feed.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
         .orderBy("received_at", "source_file").collect()
     ]
+    files = [f for f in files if f not in applied]
     size = files_per_commit or max(len(files), 1)
-    for number, start in enumerate(range(0, len(files), size)):
+    first = log.next_batch()
+    for number, start in enumerate(range(0, len(files), size), first):
         group = files[start:start + size]
-        if all(f in applied for f in group):
-            continue
         if interrupt is not None:
             interrupt(f"group:{group[0]}")
         accepted, rejected = feed_batches(feed.where(F.col("source_file").isin(group)))

@@ -2,8 +2,8 @@
 
 Jobs write intermediate and published tables under the session's
 ``spark.checkpoint.dir`` (a folder every executor can reach), never under a
-machine-local temporary folder.  Only when the setting is absent, as in a
-local test session, is a local folder created and set.
+machine-local temporary folder.  Only in a local session without the setting is
+a local folder created and set; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="ledgerloom-")
         spark.conf.set("spark.checkpoint.dir", base)

@@ -7,7 +7,9 @@ separated, fields quoted with '"' when they hold a comma, quote or line
 break, inner quotes doubled.  Columns are matched to each file's own header
 by name.  Every field stays text; an empty unquoted field is NULL while a
 quoted empty field is empty text.  Empty records and records whose field
-count differs from their header are reported, not returned.
+count differs from their header are reported, not returned.  ``line_no`` counts
+records from 1 (the header), empty ones included; a record that holds line
+breaks counts once.
 
 Writing: Spark's CSV writer with quote doubling and no trimming, so files
 read back unchanged, split into files of at most ``chunk_size`` records.
@@ -49,11 +51,11 @@ def _parse_file(name: str, content: str):
     """Yield one output row per record of one file (header excluded)."""
     if content.startswith("﻿"):
         content = content[1:]
+    # A quote that is never closed takes the rest of its file into one field.
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     reader = csv.reader(io.StringIO(content, newline=""), quoting=csv.QUOTE_NOTNULL)
     header = None
-    consumed = 0
-    for fields in reader:
-        start, consumed = consumed + 1, reader.line_num
+    for start, fields in enumerate(reader, 1):
         if header is None:
             header = ["" if f is None else f for f in fields]
             continue

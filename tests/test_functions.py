@@ -173,3 +173,23 @@ def test_every_shape_round_trips(spark):
     df = spark.createDataFrame(rows, "raw string, want date")
     bad = df.where(parse_mixed_date(F.col("raw")) != F.col("want")).count()
     assert bad == 0
+
+
+def test_quantity_out_of_range_fails_without_ansi_mode(spark):
+    from ledgerloom.functions.cleaning import quantity_to_int
+
+    frame = spark.createDataFrame([(3e10,)], "q double")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="out of range"):
+            frame.select(quantity_to_int(F.col("q"))).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_duplicate_keys_fail_even_when_only_counted(spark):
+    from ledgerloom.operators.dedup import keep_latest
+
+    frame = spark.createDataFrame([(1, 2), (1, 3)], "k int, v int")
+    with pytest.raises(Exception, match="duplicate key"):
+        keep_latest(frame, ["k"], ["v"], on_duplicate="raise").count()

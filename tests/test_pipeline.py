@@ -181,3 +181,22 @@ def test_view_follows_replaced_tables(spark):
         "X": Decimal("3.00"), None: Decimal("4.00")}
     materialize_table(store, fact.where("transaction_id = 't1'"), "gold", "transaction_fct", prefix=prefix)
     assert {r.country: r.monthly_revenue for r in spark.table(view).collect()} == {"X": Decimal("3.00")}
+
+
+def test_later_load_with_a_file_that_sorts_first(spark, data_root):
+    landing, feed, _ = inputs(spark, f"{data_root}/sf0.001")
+    files = [r[0] for r in feed.groupBy("source_file").agg(F.max("received_at").alias("t")).orderBy("t", "source_file").select("source_file").collect()]
+    store = fresh_store(spark, "later")
+    load_files_resumable(spark, store, landing, feed.where(F.col("source_file") != files[0]), files_per_commit=2)
+    done = load_files_resumable(spark, store, landing, feed, files_per_commit=2)
+    assert sorted(done.collect()) == sorted(fresh_landing(spark, landing, feed))
+
+
+def test_second_refresh_loads_new_files(spark, data_root):
+    landing, feed, rules = inputs(spark, f"{data_root}/sf0.001")
+    store = fresh_store(spark, "twice")
+    some = feed.where("pmod(hash(source_file), 2) = 0")
+    refresh_warehouse(spark, store, landing, some, rules, "2025-07-01 00:00:00")
+    before = store.read("landing_txn").count()
+    refresh_warehouse(spark, store, landing, feed, rules, "2025-07-02 00:00:00")
+    assert store.read("landing_txn").count() == len(fresh_landing(spark, landing, feed)) > before
