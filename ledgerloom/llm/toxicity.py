@@ -16,7 +16,6 @@ from __future__ import annotations
 import heapq
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -155,16 +154,19 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float
 
 def train(texts: Iterable[tuple[str | None, int]], landmarks: int = LANDMARKS, seed: int = 7) -> Machine:
     """Train on texts with labels 1 (toxic) and 0; without both kinds every text scores 0."""
-    bags = [(units(text or ""), int(label)) for text, label in texts if label is not None]
-    labels = np.array([label for _, label in bags], float)
-    toxic, clean = Counter(), Counter()
-    for words, label in bags:
-        (toxic if label else clean).update(words)
-    if not toxic or not clean:
+    index: dict[str, int] = {}
+    bags, marked = [], []
+    for text, label in texts:
+        if label is not None:
+            bags.append(np.array([index.setdefault(word, len(index)) for word in sorted(units(text or ""))], np.int32))
+            marked.append(float(label))
+    names, labels = list(index), np.array(marked)
+    del index
+    toxic, clean = (np.bincount(np.concatenate([np.zeros(0, np.int32), *(x for x, y in zip(bags, marked, strict=True) if y == label)]), minlength=len(names)) for label in (1, 0))
+    if not toxic.any() or not clean.any():
         return Machine(np.zeros(LETTERS**3), 0.0, np.zeros(HIGHEST), -30.0)
     # How much better two rates explain a word's texts than one: its log-likelihood ratio.
-    names = sorted(toxic)
-    t, c = np.array([toxic[w] for w in names], float), np.array([clean[w] for w in names], float)
+    t, c = toxic.astype(float), clean.astype(float)
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
 
     def fit(k: np.ndarray, n: float, rate: np.ndarray) -> np.ndarray:
@@ -174,41 +176,38 @@ def train(texts: Iterable[tuple[str | None, int]], landmarks: int = LANDMARKS, s
     gain = fit(t, n_toxic, t / n_toxic) + fit(c, n_clean, c / n_clean) - fit(t, n_toxic, (t + c) / len(bags)) - fit(c, n_clean, (t + c) / len(bags))
     gain[t / n_toxic <= 5 * c / n_clean] = 0
     order = np.argsort(-gain, kind="stable")
-    telling = [names[i] for i in order if gain[i] > np.log(len(names)) + 2] or [names[i] for i in order[:20]]
+    telling = order[: max(20, int((gain > np.log(len(names)) + 2).sum()))]
     rng = np.random.default_rng(seed)
-    others = sorted(set(clean) - set(telling))
-    chosen = {w for w, _ in clean.most_common(HARD_WORDS // 2)} | set(rng.choice(others, min(len(others), HARD_WORDS), replace=False).tolist() if others else [])
-    chosen = sorted(chosen - set(telling))
+    others = np.setdiff1d(np.flatnonzero(clean), telling)
+    often = others[np.argsort(-clean[others], kind="stable")[: HARD_WORDS // 2]]
+    chosen = np.union1d(often, rng.choice(others, min(len(others), HARD_WORDS), replace=False)) if len(others) else others
     marks = telling[: landmarks // 2]
-    marks += [str(x) for x in rng.choice(chosen, min(len(chosen), landmarks - len(marks)), replace=False)] if chosen else []
+    marks = np.concatenate([marks, rng.choice(chosen, min(len(chosen), landmarks - len(marks)), replace=False)]) if len(chosen) else marks
+    marks = [names[i] for i in marks]
     basis = _features(_letters(marks)[0])
     values, vectors = np.linalg.eigh((basis @ basis.T).astype(float))
     whiten = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
-    def mapped(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts, owners = [np.zeros((0, whiten.shape[1]))], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), 500):
-            codes, owner = _letters(words[start : start + 500])
-            parts.append(_features(codes) @ basis.T @ whiten)
-            owners.append(owner + start)
+    def mapped(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Coordinates of words among the landmarks with a constant, and the word of each row."""
+        parts, owners = [np.zeros((0, whiten.shape[1] + 1), np.float32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), 100):
+            codes, owner = _letters([names[i] for i in words[start : start + 100]])
+            parts.append(np.pad((_features(codes) @ basis.T @ whiten).astype(np.float32), ((0, 0), (0, 1)), constant_values=1))
+            owners.append(words[owner + start])
         return np.concatenate(parts), np.concatenate(owners)
 
-    machine, negative = None, chosen
+    negative = chosen
     for _ in range(3):
-        (good, clean_owner), (bad, owner) = mapped(negative), mapped(telling)
-        weight = np.array([toxic[w] for w in telling], float)[owner]
-        x = np.concatenate([good, bad])
+        (good, good_word), (bad, bad_word) = mapped(negative), mapped(telling)
+        weight = toxic[bad_word] + 1e-9
         y = np.repeat([-1.0, 1.0], [len(good), len(bad)])
-        often = np.array([1 + clean[x] for x in negative], float)[clean_owner]
-        w = np.concatenate([np.sqrt(often), weight / weight.sum() * len(good)])
-        found = _newton(np.concatenate([x, np.ones((len(x), 1))], 1), y, w, PENALTY)
+        w = np.concatenate([np.sqrt(1.0 + clean[good_word]), weight / weight.sum() * max(1, len(good))])
+        found = _newton(np.concatenate([good, bad]), y.astype(np.float32), w.astype(np.float32), PENALTY)
         machine = Machine(basis.T @ (whiten @ found[:-1]), float(found[-1]), np.zeros(HIGHEST), 0.0)
-        scores = machine.word_scores(others)
-        hardest = [others[i] for i in np.argsort(-scores, kind="stable")[:HARD_WORDS]]
-        negative = sorted(set(negative) | set(hardest))
-    every = sorted(set(toxic) | set(clean))
-    known = dict(zip(every, machine.word_scores(every).tolist(), strict=True))
-    highest = np.array([_highest(map(known.__getitem__, words)) for words, _ in bags])
+        scores = np.concatenate([machine.word_scores(names[i : i + 20_000]) for i in range(0, len(names), 20_000)])
+        negative = np.union1d(negative, others[np.argsort(-scores[others], kind="stable")[:HARD_WORDS]])
+    highest = np.array([_highest(scores[words].tolist()) for words in bags])
     machine.slopes, machine.offset = _logistic(highest, labels)
     return machine
 
@@ -228,10 +227,11 @@ def score_texts(machine: Machine, texts: list[str | None]) -> np.ndarray:
     return machine.probability(np.array([_highest(map(known.__getitem__, words)) for words in bags]).reshape(-1, HIGHEST))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, usable: Column, limit: int = TRAINING_DOCUMENTS) -> list[tuple[str | None, int]]:
+def training_rows(docs: DataFrame, labels: DataFrame, usable: Column, limit: int = TRAINING_DOCUMENTS) -> Iterator[tuple[str | None, int]]:
     """At most ``limit`` labelled texts for ``train``, chosen by a hash of their id among the usable ones."""
     chosen = labels.select("doc_id", F.col("toxic").alias("label")).where(usable & F.col("label").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return [(x["text"], x["label"]) for x in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toLocalIterator()]
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id")
+    return ((x["text"], x["label"]) for x in rows.toLocalIterator())
 
 
 def score_documents(docs: DataFrame, machine: Machine, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
