@@ -176,7 +176,7 @@ def train(texts: Iterable[tuple[str | None, int]], landmarks: int = LANDMARKS, s
     gain = fit(t, n_toxic, t / n_toxic) + fit(c, n_clean, c / n_clean) - fit(t, n_toxic, (t + c) / len(bags)) - fit(c, n_clean, (t + c) / len(bags))
     gain[t / n_toxic <= 5 * c / n_clean] = 0
     order = np.argsort(-gain, kind="stable")
-    telling = order[: max(20, int((gain > np.log(len(names)) + 2).sum()))]
+    telling = order[: int((gain > np.log(len(names)) + 2).sum()) or 20]
     rng = np.random.default_rng(seed)
     others = np.setdiff1d(np.flatnonzero(clean), telling)
     often = others[np.argsort(-clean[others], kind="stable")[: HARD_WORDS // 2]]
