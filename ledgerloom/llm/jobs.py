@@ -75,9 +75,8 @@ def is_contaminated() -> Column:
 
 def fluent_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good, and whether it is kept."""
-    good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    docs = read(spark, folder, "documents").join(good, "doc_id", "left")
-    return quality_model.keep_fluent(docs, F.coalesce("good", F.lit(False)), held_out())
+    good = read(spark, folder, "labels").where("quality = 1")
+    return quality_model.keep_fluent(read(spark, folder, "documents"), good, held_out())
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, text_buffer
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import likely_in, stored
 
 #: Words with a number of their own; all others share number 0.
 VOCABULARY = 65_535
@@ -176,16 +176,19 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
     return scored.join(more, "id", "left").select(F.col("id").alias(id_column), "pairs", F.when(F.col("pairs") > 0, F.exp(-whole / F.col("pairs"))).alias("perplexity"))
 
 
-def keep_fluent(docs: DataFrame, trusted: Column, calibration: Column, quantile: float = KEPT_QUANTILE) -> DataFrame:
+def keep_fluent(docs: DataFrame, trusted: DataFrame, calibration: Column, quantile: float = KEPT_QUANTILE) -> DataFrame:
     """Judge documents (doc_id, text, lang) by a model of the trusted ones.
 
-    Rows that ``trusted`` marks train the model, except those that ``calibration`` marks
-    too: their perplexities give each language's limit.  Returns doc_id, ``lang``,
-    ``perplexity``, ``limit`` and ``kept``.  Texts of fewer than two words are not kept;
-    in a language without calibration texts the limit is that of all languages.
+    The documents whose doc_id is in ``trusted`` train the model, except those that
+    ``calibration`` marks: their perplexities give each language's limit.  Returns
+    doc_id, ``lang``, ``perplexity``, ``limit`` and ``kept``.  Texts of fewer than two words are
+    not kept; in a language without calibration texts the limit is that of all languages.
     """
-    scored = stored(perplexities(docs, docs.where(trusted & ~calibration)), "perplexities")
-    judged = docs.select("doc_id", "lang", (trusted & calibration).alias("calibrates")).join(scored, "doc_id")
+    ids = stored(trusted.select("doc_id").distinct().withColumn("calibrates", calibration), "trusted")
+    training = ids.where("not calibrates").select("doc_id")
+    texts = stored(likely_in(docs.select("doc_id", "text"), "doc_id", training, "doc_id").join(training, "doc_id", "left_semi"), "trusted-texts")
+    scored = stored(perplexities(docs, texts), "perplexities")
+    judged = docs.select("doc_id", "lang").join(ids, "doc_id", "left").join(scored, "doc_id")
     measured = judged.where("calibrates")
     by_language = measured.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 1000).alias("own"))
     overall = measured.agg(F.percentile_approx("perplexity", quantile, 1000)).first()[0]

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, pii, quality_model, secret_scan, toxicity
 from ledgerloom.llm.components import components
@@ -185,7 +186,7 @@ def test_perplexity_tells_prose_from_noise(spark, nothing):
     noise = ["".join(rng.choice("qxzjw#%") for _ in range(5)) + " " + " ".join(rng.sample(words, 60)) for _ in range(10)]
     rows = [(i, t, "xx", i < 200) for i, t in enumerate([*fluent, *noise, None, "word"])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, good boolean")
-    judged = {x["doc_id"]: x["kept"] for x in quality_model.keep_fluent(docs, docs["good"], docs["doc_id"] % 5 == 0).collect()}
+    judged = {x["doc_id"]: x["kept"] for x in quality_model.keep_fluent(docs, docs.where("good"), F.col("doc_id") % 5 == 0).collect()}
     assert sum(judged[i] for i in range(200)) >= 195
     assert not any(judged[i] for i in range(200, 212))
     assert quality_model.perplexities(nothing, nothing).count() == 0
