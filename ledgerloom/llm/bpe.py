@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks
 
-#: Words kept by a task before it starts again with none; only speed depends on it.
-KEPT_WORDS = 250_000
+#: Words, and pairs of tokens, kept by a task before it starts again with none; only speed depends on it.
+KEPT_WORDS = 100_000
 _END = "\0"
 
 
@@ -130,6 +130,7 @@ class WordBpe:
         if word not in self.words:
             if len(self.words) >= KEPT_WORDS:
                 self.words.clear()
+            if len(self.compatible) >= KEPT_WORDS:
                 self.compatible.clear()
             ids = self.encode_word(word)
             self.words[word] = " ".join(map(str, ids)), len(ids), " ".join(map(self.names.__getitem__, ids))
@@ -175,13 +176,13 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", digests: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", digests: bool = False, decode: bool = True) -> DataFrame:
     """Encode and decode every whole text with the vocabulary file at ``vocabulary``.
 
     Returns one row per input row: its id, ``n_tokens``, ``ids`` (space-separated
     decimal token ids) and ``decoded`` (the text that the ids decode to).  With
-    ``digests`` the last two are SHA-256 hex digests.  Null counts as empty; an empty
-    text has no tokens.  The vocabulary (a few megabytes) is read by the driver and
+    ``digests`` the last two are SHA-256 hex digests; without ``decode`` the last is null.
+    Null counts as empty; an empty text has no tokens.  The vocabulary (a few megabytes) is read by the driver and
     sent to the tasks.
     """
     sent = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
@@ -196,7 +197,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
                 pieces = list(bpe.pieces(text or ""))
                 counts.append(sum(n for _, n, _ in pieces))
                 ids.append(out(" ".join([x for x, _, _ in pieces])))
-                decoded.append(out(" ".join([x for _, _, x in pieces])))
+                decoded.append(out(" ".join([x for _, _, x in pieces])) if decode else None)
             yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "n_tokens": pa.array(counts, pa.int64()), "ids": pa.array(ids, pa.string()), "decoded": pa.array(decoded, pa.string())})
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
