@@ -193,3 +193,25 @@ def test_duplicate_keys_fail_even_when_only_counted(spark):
     frame = spark.createDataFrame([(1, 2), (1, 3)], "k int, v int")
     with pytest.raises(Exception, match="duplicate key"):
         keep_latest(frame, ["k"], ["v"], on_duplicate="raise").count()
+
+
+@pytest.mark.parametrize(
+    "n, text",
+    [
+        (10**12, "one trillion"),
+        (10**12 + 5, "one trillion five"),
+        (2_000_003_000_000_017, "two quadrillion three billion seventeen"),
+        (9_007_199_254_740_993, "nine quadrillion seven trillion one hundred ninety nine billion "
+         "two hundred fifty four million seven hundred forty thousand nine hundred ninety three"),
+    ],
+)
+def test_large_numbers_are_spelled_and_read_back(spark, n, text):
+    df = one_col(spark, [n], "long").select("v", nw.spell_whole(F.col("v")).alias("s"))
+    row = df.select("s", nw.words_to_number(F.col("s"), 10**18 - 1).alias("back"), nw.words_to_number(F.col("s")).alias("small")).first()
+    assert (row.s, row.back, row.small) == (text, n, None)
+
+
+def test_groups_out_of_order_spell_nothing(spark):
+    phrases = ["one thousand two million", "five million million", "one two", "million", "zero million", ""]
+    df = one_col(spark, phrases).select(nw.words_to_number(F.col("v"), 10**12).alias("n"))
+    assert [r.n for r in df.collect()] == [None] * len(phrases)

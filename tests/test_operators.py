@@ -157,3 +157,10 @@ def test_silver_raise_modes(spark):
     assert wh.silver_transactions(bad_date, T2).first().transaction_date is None
     with pytest.raises(Exception):
         wh.silver_transactions(bad_date, T2, on_error="raise").collect()
+
+
+def test_orphans_count_rows_not_keys(spark):
+    child = spark.createDataFrame([(1,), (7,), (7,), (7,), (None,)], "k int")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "id int")
+    assert qa.count_orphans(child, "k", parent, "id").first().failures == 3
+    assert qa.count_orphans(child.where("k = 1"), "k", parent, "id").first().failures == 0
