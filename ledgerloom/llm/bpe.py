@@ -13,11 +13,12 @@ Words repeat, so each task keeps what it has encoded.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import unicodedata
 from collections.abc import Iterator
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -25,9 +26,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks
 
-#: Words, and pairs of tokens, kept by a task before it starts again with none; only speed depends on it.
+#: Words kept by a task before it starts again with none; only speed depends on it.
 KEPT_WORDS = 100_000
-_END = "\0"
+#: Pairs of tokens whose compatibility is kept, as a power of two.
+PAIR_BITS = 20
+#: Stands for the end of a word, behind the codes of all bytes.
+END_CODE = 256
+#: 64-bit cells that hold a bit for every code.
+CODE_CELLS = 5
 
 
 def byte_letters() -> dict[int, str]:
@@ -37,6 +43,57 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
+class Suffixes:
+    """Automaton over the suffixes of a vocabulary that reads many places of a text backwards at once.
+
+    ``tokens`` gives a code string for each id.  A state's next states follow each other in the order of
+    their codes, so a bitmap of the codes that lead on tells where each one is.
+    """
+
+    def __init__(self, tokens: dict[int, np.ndarray]):
+        ids = np.array(list(tokens), np.int64)
+        sizes = np.array(list(map(len, tokens.values())), np.int64)
+        ends = np.cumsum(sizes)
+        codes = np.concatenate(list(tokens.values())).astype(np.int64)
+        states, total, depth = np.zeros(len(ids), np.int64), 1, 0
+        steps, found = [], []
+        while len(ids):
+            depth += 1
+            pairs, at = np.unique(states << 9 | codes[ends - depth], return_inverse=True)
+            steps.append(pairs)
+            states, total = total + at, total + len(pairs)
+            done = sizes == depth
+            found.append((states[done], ids[done]))
+            ids, sizes, ends, states = ids[~done], sizes[~done], ends[~done], states[~done]
+        pairs = np.concatenate(steps)
+        cells = (pairs >> 9) * CODE_CELLS + (pairs >> 6 & 7)
+        self.leads = np.zeros(total * CODE_CELLS, np.uint64)
+        np.bitwise_or.at(self.leads, cells, np.uint64(1) << (pairs & 63).astype(np.uint64))
+        self.before = np.concatenate([[1], 1 + np.cumsum(np.bitwise_count(self.leads), dtype=np.int64)[:-1]])
+        self.token = np.full(total, -1, np.int64)
+        for state, token in found:
+            self.token[state] = token
+
+    def matches(self, codes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens in a text as (start, stop, id); one that ends at place i starts at ``begins[i]`` or later."""
+        stops = np.arange(1, len(codes) + 1)
+        at, states, found = stops - 1, np.zeros(len(codes), np.int64), []
+        while len(at):
+            code = codes[at]
+            cells = states * CODE_CELLS + (code >> 6)
+            leads, bit = self.leads[cells], (code & 63).astype(np.uint64)
+            on = np.flatnonzero(leads >> bit & np.uint64(1))
+            states = self.before[cells[on]] + np.bitwise_count(leads[on] & ((np.uint64(1) << bit[on]) - np.uint64(1)))
+            at, stops = at[on], stops[on]
+            token = self.token[states]
+            ended = token >= 0
+            found.append((at[ended], stops[ended], token[ended]))
+            more = at > begins[stops - 1]
+            at, stops, states = at[more] - 1, stops[more], states[more]
+        start, stop, token = map(np.concatenate, zip(*found, strict=True))
+        return start, stop, token
+
+
 class WordBpe:
     """Encoder for a vocabulary file of byte-level pieces with word-end marks.
 
@@ -54,20 +111,21 @@ class WordBpe:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         pattern = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
-        self.letters = byte_letters()
+        self.codes = {letter: byte for byte, letter in byte_letters().items()}
         pairs = [tuple(x.split(" ")) if isinstance(x, str) else tuple(x) for x in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self._spines(pairs)
-        self.compatible: dict[int, bool] = {}
-        self.words: dict[str, tuple[str, int, str]] = {}
+        self.kept_pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+        self.kept_fits = np.zeros(1 << PAIR_BITS, bool)
+        self._forget()
 
     def _spines(self, pairs: list[tuple[str, str]]) -> None:
         """For each token its outermost parts, as (part, when it came to be, when it was merged away)."""
         never = len(pairs) + 1
         self.left = {i: [(i, -1, never)] for i in self.ids.values()}
         self.right = {i: [(i, -1, never)] for i in self.ids.values()}
-        self.automaton = ahocorasick.Automaton()
-        self.alive: set[int] = set()
+        self.sizes = np.zeros(max(self.ids.values()) + 1, np.int64)
+        self.alive: dict[int, np.ndarray] = {}
         made = {a + b for a, b in pairs}
         for token, i in self.ids.items():
             if token not in made:
@@ -80,12 +138,13 @@ class WordBpe:
             self.right[i] = [*self.right[second][:-1], (second, self.right[second][-1][1], rank), (i, rank, never)]
             if reachable:
                 self._add(a + b, i)
-        self.automaton.make_automaton()
+        self.suffixes = Suffixes(self.alive)
 
     def _add(self, token: str, i: int) -> None:
-        self.alive.add(i)
-        text = token.removesuffix(self.end_mark) + _END if token.endswith(self.end_mark) and token != self.end_mark else token
-        self.automaton.add_word(text, (i, len(text)))
+        marked = token.endswith(self.end_mark) and token != self.end_mark
+        codes = [self.codes[x] for x in (token.removesuffix(self.end_mark) if marked else token)] + [END_CODE] * marked
+        self.alive[i] = np.array(codes, np.int16)
+        self.sizes[i] = len(codes)
 
     def _crosses(self, first: int, second: int, before: int) -> bool:
         """Whether merging joins parts of two neighbouring tokens before the given rank."""
@@ -99,59 +158,95 @@ class WordBpe:
                         return True
         return False
 
-    def encode_word(self, word: str) -> list[int]:
-        """Token ids of one word of normalised text."""
-        text = "".join(map(self.letters.__getitem__, word.encode())) + _END
-        # The last token of each prefix and its length; -1: none found yet, -2: the empty prefix.
-        last, sizes = [-1] * (len(text) + 1), [0] * (len(text) + 1)
-        last[0] = -2
-        known = self.compatible.get
-        for end, (token, size) in self.automaton.iter(text):
-            end += 1
-            if last[end] != -1:
-                continue
-            before = last[end - size]
-            if before == -1:
-                continue
-            if before != -2:
-                fits = known(before << 32 | token)
-                if fits is None:
-                    fits = self.compatible[before << 32 | token] = not self._crosses(before, token, len(self.merges) + 2)
-                if not fits:
-                    continue
-            last[end], sizes[end] = token, size
-        ids, at = [], len(text)
-        while at:
-            ids.append(last[at])
-            at -= sizes[at]
-        return ids[::-1]
-
-    def _kept(self, word: str) -> tuple[str, int, str]:
-        if word not in self.words:
-            if len(self.words) >= KEPT_WORDS:
-                self.words.clear()
-            if len(self.compatible) >= KEPT_WORDS:
-                self.compatible.clear()
-            ids = self.encode_word(word)
-            self.words[word] = " ".join(map(str, ids)), len(ids), " ".join(map(self.names.__getitem__, ids))
-        return self.words[word]
-
-    def pieces(self, text: str) -> Iterator[tuple[str, int, str]]:
-        """For each word or special token: its ids as text, their number, and the decoded text."""
+    def _fits(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether each token may follow the one before it; a table of fixed size keeps answers."""
+        pairs = before << 32 | tokens
+        slots = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).view(np.int64)
+        fits = self.kept_fits[slots]
+        unknown = np.flatnonzero(self.kept_pairs[slots] != pairs)
+        if len(unknown):
+            new, at = np.unique(pairs[unknown], return_inverse=True)
+            fits[unknown] = np.array([not self._crosses(x >> 32, x & 0xFFFFFFFF, len(self.merges) + 2) for x in new.tolist()])[at]
+            # Of pairs that share a slot the last stays, with its own answer.
+            self.kept_pairs[slots[unknown]] = pairs[unknown]
+            self.kept_fits[slots[unknown]] = fits[unknown]
+        return fits
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words of normalised text, one word after the other, and where each word's ids end.
+
+        The prefixes of all words are solved together, shorter ones first.
+        """
+        # Words hold no blanks, so the blank behind each can stand for its end.
+        codes = np.frombuffer((" ".join(words) + " ").encode(), np.uint8).astype(np.int64)
+        codes[codes == 0x20] = END_CODE
+        ends = np.flatnonzero(codes == END_CODE) + 1
+        begins = np.concatenate([[0], ends[:-1]])
+        word_begin = np.repeat(begins, ends - begins)
+        starts, stops, tokens = self.suffixes.matches(codes, word_begin)
+        begin = word_begin[stops - 1]
+        # The last token of each prefix; -1: none found yet.  A token that is a whole prefix is its encoding.
+        last = np.full(len(codes) + 1, -1, np.int64)
+        whole = starts == begin
+        last[stops[whole]] = tokens[whole]
+        rest = np.flatnonzero(last[stops] == -1)
+        depths = (stops - begin)[rest]
+        rest = rest[np.argsort(depths, kind="stable")]
+        for a, b in itertools.pairwise(np.concatenate([[0], np.cumsum(np.bincount(depths))]).tolist()):
+            before = last[starts[rest[a:b]]]
+            near, before = rest[a:b][before != -1], before[before != -1]
+            near = near[self._fits(before, tokens[near])]
+            last[stops[near]] = tokens[near]
+        # Follow the tokens back from the end of every word.
+        used = np.zeros(len(codes) + 1, bool)
+        at = ends
+        while len(at):
+            used[at] = True
+            back = at - self.sizes[last[at]]
+            at, begins = back[back > begins], begins[back > begins]
+        return last[used], np.cumsum(used)[ends]
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids and the tokens of new words, as text."""
+        tokens, ends = self.encode_words(words)
+        tokens = tokens.tolist()
+        ids, names = list(map(str, tokens)), list(map(self.names.__getitem__, tokens))
+        for word, (a, b) in zip(words, itertools.pairwise([0, *ends.tolist()]), strict=True):
+            self.word_ids[word] = " ".join(ids[a:b])
+            self.word_names[word] = " ".join(names[a:b])
+
+    def _forget(self) -> None:
+        """Keep no words but the special tokens, which stand under their ids."""
+        self.word_ids: dict[str | int, str] = {i: str(i) for i in self.special.values()}
+        self.word_names: dict[str | int, str] = {i: token for token, i in self.special.items()}
+
+    def words(self, text: str) -> list[str | int]:
+        """The words of a text after normalisation, special tokens as their ids."""
+        found: list[str | int] = []
         for i, part in enumerate(self.special_split.split(text) if self.special_split and "<" in text else [text]):
             if i % 2:
-                yield str(self.special[part]), 1, part
+                found.append(self.special[part])
             elif part:
                 if not part.isascii():
                     part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-                words = self.split.findall(part.lower())
-                known = self.words.get
-                for word in words:
-                    yield known(word) or self._kept(word)
+                found += self.split.findall(part.lower())
+        return found
+
+    def encode_texts(self, texts: list[str]) -> Iterator[tuple[str, list[str | int]]]:
+        """For each text its ids, joined by spaces, and its words, whose tokens ``word_names`` holds until the next call."""
+        split = list(map(self.words, texts))
+        distinct = set(itertools.chain.from_iterable(split))
+        if len(self.word_ids) + len(distinct) > KEPT_WORDS:
+            self._forget()
+        new = list(distinct.difference(self.word_ids))
+        if new:
+            self._learn(new)
+        for words in split:
+            yield " ".join(map(self.word_ids.__getitem__, words)), words
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text."""
-        return [int(i) for ids, _, _ in self.pieces(text) for i in ids.split()]
+        return [int(i) for ids, _ in self.encode_texts([text]) for i in ids.split()]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of a list of ids, joined by spaces as this vocabulary has no decoder."""
@@ -193,11 +288,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
         out = (lambda x: hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest()) if digests else str
         for chunk in chunks(batches, "text"):
             counts, ids, decoded = [], [], []
-            for text in chunk.column("text").to_pylist():
-                pieces = list(bpe.pieces(text or ""))
-                counts.append(sum(n for _, n, _ in pieces))
-                ids.append(out(" ".join([x for x, _, _ in pieces])))
-                decoded.append(out(" ".join([x for _, _, x in pieces])) if decode else None)
+            for encoded, words in bpe.encode_texts([x or "" for x in chunk.column("text").to_pylist()]):
+                counts.append(encoded.count(" ") + bool(encoded))
+                ids.append(out(encoded))
+                decoded.append(out(" ".join(map(bpe.word_names.__getitem__, words))) if decode else None)
             yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "n_tokens": pa.array(counts, pa.int64()), "ids": pa.array(ids, pa.string()), "decoded": pa.array(decoded, pa.string())})
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
