@@ -57,7 +57,7 @@ def load_csv_files(
     lacks keeps existing values.  Malformed and empty records and rejected
     rows are stored aside with their reasons.
     """
-    parsed = parse_delivered_files(spark, path)
+    parsed = store.write("delivered_records", parse_delivered_files(spark, path))
     store.write(
         "malformed_records",
         parsed.where(F.col("kind") != "record").select("file_name", "line_no", "kind", "fields"),

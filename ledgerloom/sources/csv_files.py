@@ -1,15 +1,17 @@
 """Delivered CSV files: reading them by header name, writing them in chunks.
 
-Reading: each file is loaded whole as one row by Spark's text source (files
-are spread over tasks, so files are read in parallel) and parsed inside the
-task with Python's csv module, which follows the delivered dialect: comma
-separated, fields quoted with '"' when they hold a comma, quote or line
-break, inner quotes doubled.  Columns are matched to each file's own header
+Reading: Spark reads the files as lines, so large files are split into blocks.
+A line lies inside a quoted field when an odd number of quotes stands before it
+in its file.  Each block counts its quotes and its records for both cases; running
+totals over the blocks of a file then tell which case holds and number the records.
+
+The dialect: comma separated, fields quoted with '"' when they hold a comma, quote
+or line break, inner quotes doubled.  Columns are matched to each file's own header
 by name.  Every field stays text; an empty unquoted field is NULL while a
 quoted empty field is empty text.  Empty records and records whose field
 count differs from their header are reported, not returned.  ``line_no`` counts
 records from 1 (the header), empty ones included; a record that holds line
-breaks counts once.
+breaks counts once.  A quote that is never closed takes the rest of its file into one record.
 
 Writing: Spark's CSV writer with quote doubling and no trimming, so files
 read back unchanged, split into files of at most ``chunk_size`` records.
@@ -17,75 +19,103 @@ read back unchanged, split into files of at most ``chunk_size`` records.
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.schemas import CSV_COLUMNS
+from ledgerloom.session import new_run_dir
+
+#: Stands between fields while a record is split; Unicode reserves it for such internal use.
+_BORDER = "\uffff"
+
+
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with the quotes before it in its block, and the records begun in the block up to it.
+
+    ``if_closed`` counts these records for a block that begins outside of quotes, ``if_open`` for one
+    that begins inside.  The lines are stored, so files are read once.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    lines = raw.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).cast("bigint").alias("quotes"),
+    )
+    so_far = Window.partitionBy("path", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.withColumn("before", F.sum("quotes").over(so_far) - F.col("quotes")).withColumns(
+        {
+            "if_closed": F.count_if(F.col("before") % 2 == 0).over(so_far),
+            "if_open": F.count_if(F.col("before") % 2 == 1).over(so_far),
+        }
+    )
+    out = new_run_dir(spark, "delivered-lines")
+    counted.write.parquet(out)
+    return spark.read.schema(counted.schema).parquet(out)
+
 
-RECORD_KINDS = ("record", "empty", "malformed")
-
-# The task functions below are shipped to Python workers by value, so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("fields", T.IntegerType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-    ]
-    + [T.StructField(c, T.StringType()) for c in CSV_COLUMNS]
-)
-
-
-def _parse_file(name: str, content: str):
-    """Yield one output row per record of one file (header excluded)."""
-    if content.startswith("﻿"):
-        content = content[1:]
-    # A quote that is never closed takes the rest of its file into one field.
-    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
-    reader = csv.reader(io.StringIO(content, newline=""), quoting=csv.QUOTE_NOTNULL)
-    header = None
-    for start, fields in enumerate(reader, 1):
-        if header is None:
-            header = ["" if f is None else f for f in fields]
-            continue
-        if not fields:
-            yield [name, start, "empty", 0, header] + [None] * len(CSV_COLUMNS)
-            continue
-        if len(fields) != len(header):
-            yield [name, start, "malformed", len(fields), header] + [None] * len(CSV_COLUMNS)
-            continue
-        by_name = dict(zip(header, fields))
-        yield [name, start, "record", len(fields), header] + [by_name.get(c) for c in CSV_COLUMNS]
-
-
-def _parse_batches(batches):
-    cols = [f.name for f in PARSED_SCHEMA.fields]
-    for pdf in batches:
-        rows = [row for name, text in zip(pdf["file_name"], pdf["value"]) for row in _parse_file(name, text)]
-        yield pd.DataFrame(rows, columns=cols)
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it begins inside quotes, and how many records began before it."""
+    totals = lines.groupBy("path", "block").agg(
+        F.sum("quotes").alias("quotes"), F.max("if_closed").alias("if_closed"), F.max("if_open").alias("if_open")
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = totals.withColumn("opened", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+    begun = F.sum(F.when(F.col("opened"), F.col("if_open")).otherwise(F.col("if_closed"))).over(earlier)
+    return opened.select("path", "block", "opened", F.coalesce(begun, F.lit(0)).alias("begun"))
+
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Whole records (file_name, path, line_no, value); only those with line breaks are put together."""
+    placed = lines.join(blocks, ["path", "block"]).withColumn(
+        "line_no", (F.col("begun") + F.when(F.col("opened"), F.col("if_open")).otherwise(F.col("if_closed"))).cast("int")
+    )
+    whole = ((F.col("before") + F.col("opened").cast("int")) % 2 == 0) & (F.col("quotes") % 2 == 0)
+    parts = F.array_sort(F.collect_list(F.struct("block", "place", "value")))["value"]
+    joined = placed.where(~whole).groupBy("file_name", "path", "line_no").agg(F.array_join(parts, "\n").alias("value"))
+    records = placed.where(whole).select("file_name", "path", "line_no", "value").unionByName(joined)
+    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record's text; an empty record has none."""
+
+    def outside_quotes(part: Column, i: Column) -> Column:
+        return F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_BORDER))).otherwise(part)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(F.substr(field, F.lit(2)), r'"\z', "")
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
+
+    marked = F.array_join(F.transform(F.split(record, '"', -1), outside_quotes), '"')
+    return F.when(record == "", F.array().cast("array<string>")).otherwise(F.transform(F.split(marked, _BORDER, -1), unquoted))
 
 
 def parse_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Every record of every file under ``path``: records, empty and malformed lines.
 
+    Returns ``file_name``, ``line_no``, ``kind`` (record, empty or malformed), ``fields`` (their
+    number), ``header`` (the file's column names) and the delivered columns, NULL unless ``kind`` is record.
     The file name is the partition value ``file_name`` when files are laid
-    out as ``file_name=<name>/`` folders, else the file's own name.
+    out as ``file_name=<name>/`` folders, else the file's own name.  Of columns with one name the first counts.
     """
-    raw = spark.read.text(path, wholetext=True)
-    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
-    files = raw.select(name.alias("file_name"), "value")
-    return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
+    lines = _stored_lines(spark, path)
+    blocks = _blocks(lines)
+    first = _records(lines.where("block = 0 and if_closed = 1"), blocks)
+    names = F.transform(_fields(F.regexp_replace("value", "^\ufeff", "")), lambda x: F.coalesce(x, F.lit("")))
+    headers = first.select("path", names.alias("header"))
+    records = _records(lines, blocks).where("line_no > 1").withColumn("found", _fields(F.col("value"))).join(headers, "path")
+    kind = F.when(F.size("found") == 0, "empty").when(F.size("found") != F.size("header"), "malformed").otherwise("record")
+
+    def column(name: str) -> Column:
+        return F.when(F.col("kind") == "record", F.get("found", (F.array_position("header", name) - 1).cast("int"))).alias(name)
+
+    return records.withColumn("kind", kind).select(
+        "file_name", "line_no", "kind", F.size("found").alias("fields"), "header", *map(column, CSV_COLUMNS)
+    )
 
 
 def read_delivered_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.incremental import read_mark
@@ -200,3 +201,25 @@ def test_second_refresh_loads_new_files(spark, data_root):
     before = store.read("landing_txn").count()
     refresh_warehouse(spark, store, landing, feed, rules, "2025-07-02 00:00:00")
     assert store.read("landing_txn").count() == len(fresh_landing(spark, landing, feed)) > before
+
+
+@pytest.mark.parametrize("block_bytes", ["500", "1000000"])
+def test_csv_files_are_read_in_blocks(spark, tmp_path, block_bytes):
+    # Made-up delivered files for the test: records with line breaks, and a quote that is never closed.
+    records = [f'{i},"line {i}\n\nof ""{i}"", or so",x' if i % 3 == 0 else f"{i},plain,x" for i in range(200)]
+    (tmp_path / "whole.csv").write_text("\n".join(["transaction_id,product_name,price", *records]) + "\n")
+    (tmp_path / "open.csv").write_text('transaction_id,product_name\n1,a\n2,"b\n' + "3,c\n" * 50_000)
+    settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found, _ = read_delivered_csv(spark, str(tmp_path))
+        rows = {(r.file_name, r.line_no): (r.transaction_id, r.product_name) for r in found.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    names = {i: f'line {i}\n\nof "{i}", or so' if i % 3 == 0 else "plain" for i in range(200)}
+    expected = {("whole.csv", i + 2): (str(i), name) for i, name in names.items()}
+    expected |= {("open.csv", 2): ("1", "a"), ("open.csv", 3): ("2", "b\n" + "3,c\n" * 49_999 + "3,c")}
+    assert rows == expected
