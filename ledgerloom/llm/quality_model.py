@@ -2,10 +2,11 @@
 
 The model counts word pairs of trusted text.  A pair's probability is its discounted
 share of its first word's pairs, plus what the discounts free times the share of
-different words that the second word follows.  Counts live in a table that grows with
-the trusted text and is joined in shards: documents first score every pair as unseen,
-from per-word figures only, and the join adds what seen pairs gain.  The most frequent
-pairs are sent to all tasks instead, so that no shard is crowded by them.
+different words that the second word follows.  Every trusted word has its own counts,
+however rare.  They live in a table that grows with the trusted text and is joined in
+shards: documents first score every pair from what is known of frequent words and
+pairs, which all tasks have, and the join adds the figures of all others.  So no shard
+is crowded by frequent pairs.
 
 Documents are kept up to a quantile, per language, of the perplexity of trusted texts
 that the model was not trained on.
@@ -21,57 +22,88 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, text_buffer
+from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, text_buffer
 from ledgerloom.llm.tables import likely_in, stored
 
-#: Words with a number of their own; all others share number 0.
+#: Frequent words, whose figures every task knows; they go by a number, others by their hash.
 VOCABULARY = 65_535
 #: Word pairs that every task knows.
 FREQUENT_PAIRS = 500_000
 #: Word pairs of documents that one shard takes.
 SHARD_PAIRS = 4_000_000
+#: Bits of the filter that keeps most pairs without a figure from being looked up; 16 MB.
+FILTER_BITS = 1 << 27
 #: Trusted texts above this quantile of perplexity would be dropped.
 KEPT_QUANTILE = 0.99
+#: Stands for the other word where a figure belongs to a single word.
+_ANY = -1
 
 
 @dataclass
-class WordFigures:
-    """What is known of single words: hashes in order, and log-probabilities of unseen pairs in two parts."""
+class Figures:
+    """What every task knows: frequent words with their log-probabilities of unseen pairs in two parts, and frequent pairs.
+
+    The last place of ``freed`` and ``follows`` is that of all words without a number.
+    """
 
     hashes: np.ndarray
-    numbers: np.ndarray
     freed: np.ndarray
     follows: np.ndarray
-    pairs: np.ndarray
+    keys: np.ndarray
     gains: np.ndarray
+    filter: np.ndarray
 
 
-def _numbers(texts: pa.Array, hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pairs(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and second word of each text's word pairs, and the text of each."""
     words = Words(*text_buffer(texts), BLANK_SEPARATED)
     found = words.hashes().view(np.int64)
-    if not len(hashes) or not len(found):
-        return np.zeros(len(found), np.int64), words.first
-    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-    return np.where(hashes[at] == found, numbers[at], 0), words.first
+    if len(hashes):
+        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+        found = np.where(hashes[at] == found, at, found)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    inside = text[1:] == text[:-1]
+    return found[:-1][inside], found[1:][inside], text[1:][inside]
 
 
-def _pairs(texts: pa.Array, hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's word pairs as one number (first * 65536 + second), and the text of each."""
-    number, first = _numbers(texts, hashes, numbers)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    inside = text[1:] == text[:-1]
-    return (number[:-1] << 16 | number[1:])[inside], text[1:][inside]
+def _keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word pair."""
+    return mix(mix(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
 
 
-def _counted(values: str):
-    def run(batches: Iterator[pa.RecordBatch], sent=None) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            texts = chunk.column("text")
-            found = Words(*text_buffer(texts), BLANK_SEPARATED).hashes().view(np.int64) if sent is None else _pairs(texts, *sent.value)[0]
-            value, count = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_pydict({values: pa.array(value, pa.int64()), "n": pa.array(count, pa.int64())})
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text"):
+        word, count = np.unique(Words(*text_buffer(chunk.column("text")), BLANK_SEPARATED).hashes().view(np.int64), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"word": word, "n": pa.array(count, pa.int64())})
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        key = _keys(*(np.asarray(batch.column(x)) for x in ("first", "second")))
+        yield pa.RecordBatch.from_pydict({"key": key, "n": batch.column("n"), "gain": batch.column("gain")})
+
 
-    return run
+def _is_frequent(word: str) -> Column:
+    return F.col(word).between(0, VOCABULARY - 1)
+
+
+def _with_figures(pairs: DataFrame, column: str, figures: DataFrame) -> DataFrame:
+    """Join each pair with what is known of one of its words; pairs of frequent words do not move."""
+    named = figures.withColumnRenamed("word", column)
+    frequent = _is_frequent(column)
+    near = pairs.where(frequent).join(F.broadcast(named.where(frequent)), column)
+    return near.unionByName(pairs.where(~frequent).join(named.where(~frequent), column))
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap in which the place of every key is set."""
+    # Spark counts places and buckets from 1.
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for part, held in parts.toLocalIterator():
+        bits[part - 1] = np.frombuffer(held, np.uint8)
+    return bits.ravel()
 
 
 def _discounts(counts: DataFrame) -> np.ndarray:
@@ -91,50 +123,58 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
     """
     context = docs.sparkSession.sparkContext
     texts = trusted.select(F.col(text_column).alias("text"))
-    words = stored(texts.mapInArrow(_counted("word"), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = texts.mapInArrow(_counted_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").collect()
     hashes = np.sort(np.array([x["word"] for x in frequent], np.int64))
-    # A word without a number is one of all the rarer ones.
-    rarer = max(1, words.count() - len(hashes))
-    numbers = np.arange(1, len(hashes) + 1)
-    sent = context.broadcast((hashes, numbers))
-    count = _counted("pair")
-    counts = stored(texts.mapInArrow(lambda x: count(x, sent), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
+    sent = context.broadcast(hashes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            first, second, _ = _pairs(chunk.column("text"), sent.value)
+            _, at, n = np.unique(_keys(first, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"first": first[at], "second": second[at], "n": pa.array(n, pa.int64())})
+
+    counts = stored(texts.mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n")), "pair-counts")
 
     discounts = _discounts(counts)
     d = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    size = VOCABULARY + 1
-    total, freed, follows = np.zeros(size), np.ones(size), np.full(size, 0.5)
-    for word, n, given in counts.groupBy(F.shiftright("pair", 16)).agg(F.sum("n"), F.sum(d)).collect():
-        total[word], freed[word] = n, given / n
-    for word, n in counts.groupBy(F.col("pair") % 65536).count().collect():
-        follows[word] += n
-    follows /= follows.sum()
-
-    def gain(pair: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What a seen pair's log-probability is above that of an unseen one."""
-        unseen = freed[pair >> 16] * follows[pair & 65535]
-        return np.log1p((n - discounts[np.minimum(n, 3) - 1]) / total[pair >> 16] / unseen)
-
-    spelled = np.log(follows)
-    spelled[0] -= np.log(rarer)
-    top = np.array([tuple(x) for x in counts.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toLocalIterator()], np.int64).reshape(-1, 2)
-    top = top[np.argsort(top[:, 0])]
-    figures = context.broadcast(WordFigures(hashes, numbers, np.log(freed), spelled, top[:, 0], gain(*top.T)))
-    seen_words = context.broadcast((freed, follows, total, discounts))
+    firsts = stored(counts.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (F.sum(d) / F.sum("n")).alias("freed")), "first-words")
+    seconds = stored(counts.groupBy(F.col("second").alias("word")).agg((F.count("*") + 0.5).alias("follows")), "second-words")
+    # Words that follow no trusted word share half a count.
+    whole = (seconds.agg(F.sum("follows")).first()[0] or 0) + 0.5
+    seconds = seconds.withColumn("follows", F.col("follows") / whole)
+    unknown = float(np.log(0.5 / whole))
+    freed, follows = np.zeros(len(hashes) + 1), np.full(len(hashes) + 1, unknown)
+    for word, value in firsts.where(_is_frequent("word")).select("word", F.log("freed")).collect():
+        freed[word] = value
+    for word, value in seconds.where(_is_frequent("word")).select("word", F.log("follows")).collect():
+        follows[word] = value
+
+    # What a seen pair's log-probability is above that of an unseen one, and a rarer word's above that of an unknown one.
+    gain = F.log1p((F.col("n") - d) / F.col("total") / (F.col("freed") * F.col("follows")))
+    seen = _with_figures(_with_figures(counts, "first", firsts), "second", seconds).select("first", "second", "n", gain.cast("float").alias("gain"))
+    other, none = F.lit(_ANY).cast("bigint"), F.lit(0).cast("bigint").alias("n")
+    before = firsts.where(~_is_frequent("word")).select(F.col("word").alias("first"), other.alias("second"), none, F.log("freed").cast("float").alias("gain"))
+    after = seconds.where(~_is_frequent("word")).select(other.alias("first"), F.col("word").alias("second"), none, (F.log("follows") - unknown).cast("float").alias("gain"))
+    gains = stored(seen.unionByName(before).unionByName(after).mapInArrow(_keyed, "key bigint, n bigint, gain float"), "pair-gains")
+    top = gains.where("n > 0").orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).select("key", "gain").toArrow().sort_by("key")
+    figures = context.broadcast(Figures(hashes, freed, follows, top.column("key").to_numpy(), top.column("gain").to_numpy(), _filter(gains)))
     source = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
 
-    def split(texts: pa.Array, known: WordFigures) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        pair, text = _pairs(texts, known.hashes, known.numbers)
-        at = np.minimum(np.searchsorted(known.pairs, pair), max(0, len(known.pairs) - 1))
-        frequent = known.pairs[at] == pair if len(known.pairs) else np.zeros(len(pair), bool)
-        return pair, text, frequent, at
+    def known_pairs(keys: np.ndarray, known: Figures) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs every task knows, and their places."""
+        if not len(known.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(known.keys, keys), len(known.keys) - 1)
+        return known.keys[at] == keys, at
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = figures.value
+        last = len(known.hashes)
         for chunk in chunks(batches, "text"):
-            pair, text, frequent, at = split(chunk.column("text"), known)
-            score = known.freed[pair >> 16] + known.follows[pair & 65535]
+            first, second, text = _pairs(chunk.column("text"), known.hashes)
+            frequent, at = known_pairs(_keys(first, second), known)
+            score = known.freed[np.where((first >= 0) & (first < last), first, last)] + known.follows[np.where((second >= 0) & (second < last), second, last)]
             score[frequent] += known.gains[at[frequent]]
             size = chunk.num_rows
             yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "pairs": pa.array(np.bincount(text, minlength=size)), "score": pa.array(np.bincount(text, score, size).astype(float))})
@@ -143,37 +183,43 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
     shards = max(1, round((scored.agg(F.sum("pairs")).first()[0] or 0) / SHARD_PAIRS))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = figures.value
+        last = len(known.hashes)
         for chunk in chunks(batches, "text"):
-            pair, text, frequent, _ = split(chunk.column("text"), figures.value)
-            pair, text = pair[~frequent], text[~frequent]
-            shard = pair % shards
-            order = np.argsort(shard, kind="stable")
+            first, second, text = _pairs(chunk.column("text"), known.hashes)
+            keys = _keys(first, second)
+            rarer = ~known_pairs(keys, known)[0]
+            before, after = (first < 0) | (first >= last), (second < 0) | (second >= last)
+            other = np.full(len(keys), _ANY)
+            keys = np.concatenate([keys[rarer], _keys(first[before], other[before]), _keys(other[after], second[after])])
+            text = np.concatenate([text[rarer], text[before], text[after]])
+            place = keys % FILTER_BITS
+            held = (known.filter[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            keys, text = keys[held], text[held]
+            shard = keys % shards
+            order = np.lexsort((text, shard))
             ends = np.cumsum(np.bincount(shard, minlength=shards))
             ids = np.asarray(chunk.column("id").fill_null(0))[text]
             parts = [order[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            yield pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int64()), "pairs": pa.array([pair[x].astype(np.uint32).tobytes() for x in parts], pa.binary()), "ids": pa.array([ids[x].tobytes() for x in parts], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int64()), "keys": pa.array([keys[x].tobytes() for x in parts], pa.binary()), "ids": pa.array([ids[x].tobytes() for x in parts], pa.binary())})
 
     def join(asked: pa.Table, held: pa.Table) -> pa.Table:
-        pair = np.frombuffer(b"".join(asked.column("pairs").to_pylist()), np.uint32).astype(np.int64)
-        ids = np.frombuffer(b"".join(asked.column("ids").to_pylist()), np.int64)
-        known, n = (np.asarray(held.column(x).combine_chunks()) for x in ("pair", "n"))
-        if not len(known) or not len(pair):
+        keys, ids = (np.frombuffer(b"".join(asked.column(x).to_pylist()), np.int64) for x in ("keys", "ids"))
+        known, gain = (held.column(x).to_numpy() for x in ("key", "gain"))
+        if not len(known) or not len(keys):
             return pa.table({"id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         order = np.argsort(known)
-        known, n = known[order], n[order]
-        at = np.minimum(np.searchsorted(known, pair), len(known) - 1)
-        hit = known[at] == pair
-        freed, follows, total, discounts = seen_words.value
-        first, second, n = pair[hit] >> 16, pair[hit] & 65535, n[at[hit]]
-        gains = np.log1p((n - discounts[np.minimum(n, 3) - 1]) / total[first] / (freed[first] * follows[second]))
+        known, gain = known[order], gain[order]
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
         documents, place = np.unique(ids[hit], return_inverse=True)
-        return pa.table({"id": documents, "score": np.bincount(place, gains, len(documents)).astype(float)})
+        return pa.table({"id": documents, "score": np.bincount(place, gain[at[hit]], len(documents)).astype(float)})
 
-    asked = source.where("id is not null").mapInArrow(dealt, "shard bigint, pairs binary, ids binary").groupBy("shard")
-    held = counts.withColumn("shard", F.col("pair") % shards).groupBy("shard")
+    asked = source.where("id is not null").mapInArrow(dealt, "shard bigint, keys binary, ids binary").groupBy("shard")
+    held = gains.select("key", "gain", F.pmod("key", F.lit(shards)).alias("shard")).groupBy("shard")
     more = asked.cogroup(held).applyInArrow(join, "id bigint, score double").groupBy("id").agg(F.sum("score").alias("more"))
-    whole = F.col("score") + F.coalesce("more", F.lit(0.0))
-    return scored.join(more, "id", "left").select(F.col("id").alias(id_column), "pairs", F.when(F.col("pairs") > 0, F.exp(-whole / F.col("pairs"))).alias("perplexity"))
+    score = F.col("score") + F.coalesce("more", F.lit(0.0))
+    return scored.join(more, "id", "left").select(F.col("id").alias(id_column), "pairs", F.when(F.col("pairs") > 0, F.exp(-score / F.col("pairs"))).alias("perplexity"))
 
 
 def keep_fluent(docs: DataFrame, trusted: DataFrame, calibration: Column, quantile: float = KEPT_QUANTILE) -> DataFrame:

@@ -190,3 +190,15 @@ def test_perplexity_tells_prose_from_noise(spark, nothing):
     assert sum(judged[i] for i in range(200)) >= 195
     assert not any(judged[i] for i in range(200, 212))
     assert quality_model.perplexities(nothing, nothing).count() == 0
+
+
+def test_every_trusted_word_keeps_its_own_counts(spark, monkeypatch):
+    rng = random.Random(4)
+    trusted = [prose(rng, 40) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate([*trusted[:5], *(prose(rng, 40) for _ in range(20)), "never seen"])), "doc_id bigint, text string")
+    good = spark.createDataFrame([(t,) for t in trusted], "text string")
+    whole = dict(quality_model.perplexities(docs, good).select("doc_id", "perplexity").collect())
+    monkeypatch.setattr(quality_model, "VOCABULARY", 7)
+    monkeypatch.setattr(quality_model, "FREQUENT_PAIRS", 5)
+    monkeypatch.setattr(quality_model, "SHARD_PAIRS", 300)
+    assert dict(quality_model.perplexities(docs, good).select("doc_id", "perplexity").collect()) == pytest.approx(whole, rel=1e-5)
