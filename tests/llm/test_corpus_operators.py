@@ -132,6 +132,12 @@ def test_lines(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_that_repeat(spark):
+    lines = ["We met again.", "I am", "Он ушёл домой.", "我们又见面了。", "Heading", "}", "", " \t"]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i in (1, 2)], "doc_id bigint, text string")
+    assert set(map(tuple, line_dedup.repeated_lines(docs).collect())) == {(2, i, 1, i) for i in range(4)}
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns that look like template markers.
     odd = "\\</s>[INST] ok [/INST]\\\\ <\\s> [ROLE]x[TEXT]"
