@@ -18,7 +18,7 @@ shingles then shares at least T = ceil(threshold * n) of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +128,17 @@ def _families(sets: DataFrame, threshold: int) -> DataFrame:
 
 def _search(sets: DataFrame, id_type: str, threshold: int) -> DataFrame:
     """Links (a, b) that connect whatever the join links."""
-    families = _families(sets, threshold)
-    members = stored(sets.select("id", F.size("shingles").cast("bigint").alias("n")).join(families, "id"), "shingle-families")
+    return links_in_families(sets, F.size("shingles"), _families(sets, threshold), id_type, threshold)
+
+
+def links_in_families(sets: DataFrame, size: Column, families: DataFrame, id_type: str, threshold: float, read: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
+    """Links (a, b) that connect all sets of one family whose similarity reaches ``threshold`` hundredths.
+
+    ``sets`` holds (id, shingles), ``families`` (id, family); ``size`` is how many
+    shingles a set has at most.  ``read`` makes the sorted distinct shingles of each row
+    where the column holds what they are made of.
+    """
+    members = stored(sets.select("id", size.cast("bigint").alias("n")).join(families, "id"), "shingle-families")
     weights = members.groupBy("family").agg(F.sum("n").alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0] or 0
     tasks = max(1, round(3 * total / BLOCK_SHINGLES))
@@ -150,6 +159,7 @@ def _search(sets: DataFrame, id_type: str, threshold: int) -> DataFrame:
     def search(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         values = group.column("shingles").combine_chunks()
+        values = read(values) if read else values
         ids = group.column("id")
         pairs = overlapping_sets(
             np.asarray(values.flatten()),
@@ -163,7 +173,7 @@ def _search(sets: DataFrame, id_type: str, threshold: int) -> DataFrame:
     return dealt.groupBy("family", "i", "j").applyInArrow(search, f"a {id_type}, b {id_type}")
 
 
-def overlapping_sets(values: np.ndarray, begin: np.ndarray, indexed: np.ndarray, asked: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+def overlapping_sets(values: np.ndarray, begin: np.ndarray, indexed: np.ndarray, asked: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Pairs of set numbers that connect all indexed and asked sets whose Jaccard similarity reaches the threshold."""
     sizes = np.diff(begin)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -185,7 +195,7 @@ def overlapping_sets(values: np.ndarray, begin: np.ndarray, indexed: np.ndarray,
     for query in np.flatnonzero(asked & (sizes > 0)).tolist():
         own = token[begin[query] : begin[query + 1]]
         size = len(own)
-        needed = -(-size * threshold // 100)
+        needed = int(-(-size * threshold // 100))
         lengths = ends[own] - starts[own]
         own = own[np.argsort(lengths, kind="stable")]
         long = min(needed - 1, int(needed / (0.1 * np.log2(lengths.max(initial=0) + 2) + 1)))

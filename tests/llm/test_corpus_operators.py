@@ -138,6 +138,28 @@ def test_short_lines_that_repeat(spark):
     assert set(map(tuple, line_dedup.repeated_lines(docs).collect())) == {(2, i, 1, i) for i in range(4)}
 
 
+def test_near_lines_of_one_template_are_all_linked(spark):
+    rng = random.Random(8)
+    head, tail = prose(rng, 9), prose(rng, 9)
+    pairs = []
+    for _ in range(60):
+        line = f"{head} {prose(rng, 7)} {tail}"
+        pairs += [line, line[:-3] + "#" + line[-2:]]
+        at = len(head) + 8
+        pairs[-1] = pairs[-1][:at] + "#" + pairs[-1][at + 1 :]
+    shingles = [set(line_dedup.character_shingles(x).tolist()) for x in pairs]
+    group = list(range(len(pairs)))
+    for _ in range(3):
+        for i, a in enumerate(shingles):
+            for j, b in enumerate(shingles):
+                if len(a & b) >= 0.8 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    docs = spark.createDataFrame(list(enumerate(pairs)), "doc_id bigint, text string")
+    found = {x["doc_id"]: x["keep_id"] for x in line_dedup.repeated_lines(docs).collect()}
+    assert found == {i: g for i, g in enumerate(group) if g != i}
+    assert 40 <= len(found) <= 80
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns that look like template markers.
     odd = "\\</s>[INST] ok [/INST]\\\\ <\\s> [ROLE]x[TEXT]"
