@@ -4,7 +4,8 @@ Detected entities are reduced to a canonical value, so one phone number written
 in two ways is one entity.  A surrogate is drawn by a keyed permutation of the values
 of one format: digits stay digits, letters keep case, script and whether they are
 vowels, a card's check digit stays as right as it was, and a name keeps its ending,
-which carries the gender.  A permutation never gives two entities one surrogate; a
+which carries the gender.  Each word of a name has its own surrogate, and once a name is
+found, its words are replaced wherever they stand in the document.  A permutation never gives two entities one surrogate; a
 surrogate that equals another entity of the corpus is drawn again, and the table of
 all entities is checked until every surrogate is new and distinct.  The same entity
 gets the same surrogate in all documents.
@@ -12,6 +13,7 @@ gets the same surrogate in all documents.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 import unicodedata
@@ -25,6 +27,17 @@ from ledgerloom.llm.byte_words import chunks
 from ledgerloom.llm.tables import likely_in, stored, surely_not_in
 
 _TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Señorita"
+#: North American, French, Spanish and German numbers, with or without the country's code.
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"(?:(?:\+|00)33[ .-]?(?:\(0\) ?)?|0)[1-9](?:[ .-]?\d{2}){4}",
+    r"(?:\+|00)34[ .-]?[6-9]\d{2}(?:(?:[ .-]?\d{3}){2}|(?:[ .-]?\d{2}){3})",
+    r"[6-9]\d{2}(?:([ -])\d{3}\1\d{3}|([ -])\d{2}\2\d{2}\2\d{2})",
+    r"(?:(?:\+|00)49[ ./-]?(?:\(0\) ?)?\(?|\(?0)[1-9]\d{1,4}\)?(?: ?[/-] ?| )(?:\d{4,9}|\d{3,4}[ -]\d{3,5}|\d{2,3}(?: \d{2}){2,3})(?:-\d{1,4})?",
+    r"(?:\+|00)49[1-9]\d{6,11}",
+)
+#: Codes of countries by their length, after which the number within the country follows.
+_COUNTRY = re.compile(r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Kinds in order of precedence, with the expression of each and a text that any match holds.
 KINDS: tuple[tuple[str, re.Pattern, str], ...] = (
@@ -32,7 +45,7 @@ KINDS: tuple[tuple[str, re.Pattern, str], ...] = (
     ("ip", re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"), "."),
     ("card", re.compile(r"(?<![\d-])(?:\d{4}[ -]?){3}\d{4}(?![\d-])"), ""),
     ("ssn", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"), "-"),
-    ("phone", re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"), ""),
+    ("phone", re.compile(rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\w)"), ""),
     ("name", re.compile(rf"\b(?:{_TITLES})\.? ([^\W\d_a-zß-ÿ][^\W\d_]+(?: [^\W\d_a-zß-ÿ][^\W\d_]+)?)"), ""),
 )
 #: Letters that replace one another: vowels and consonants of each script.
@@ -47,17 +60,31 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     for kind, pattern, mark in KINDS:
         if mark in text:
             for match in pattern.finditer(text):
-                start, end = match.span(pattern.groups)
+                start, end = match.span(1 if kind == "name" else 0)
                 if all(end <= a or start >= b for a, b, _ in found):
                     found.append((start, end, kind))
+    names = {word for a, b, kind in found if kind == "name" for word in text[a:b].split(" ")}
+    if names:
+        words = "|".join(sorted(names | {x.upper() for x in names}, key=len, reverse=True))
+        taken = sorted(found)
+        # The genitive may add an s.
+        for match in re.finditer(rf"(?<!\w)(?:{words})(?=s?(?!\w))", text):
+            start, end = match.span()
+            at = bisect.bisect(taken, (start, len(text), ""))
+            if (not at or taken[at - 1][1] <= start) and (at == len(taken) or taken[at][0] >= end):
+                found.append((start, end, "name"))
     return sorted(found)
 
 
 def canonical(kind: str, text: str) -> str:
     """What two ways of writing one entity have in common."""
-    if kind in ("card", "ssn", "phone"):
-        return re.sub(r"\D", "", text)[-10:] if kind == "phone" else re.sub(r"\D", "", text)
-    return text.lower() if kind == "email" else unicodedata.normalize("NFC", text)
+    if kind == "phone":
+        return re.sub(r"\D", "", _COUNTRY.sub("", re.sub(r"[^\d+]", "", text), count=1) if text[0] == "+" or text[:2] == "00" else text).removeprefix("0")
+    if kind in ("card", "ssn"):
+        return re.sub(r"\D", "", text)
+    if kind == "name":
+        return " ".join(x.capitalize() if x.isupper() else x for x in unicodedata.normalize("NFC", text).split(" "))
+    return text.lower() if kind == "email" else text
 
 
 def _check_digit(digits: list[int]) -> int:
@@ -109,6 +136,8 @@ def written_like(kind: str, text: str, value: str) -> str:
             else:
                 out.append(next(digits) if letter.isdigit() else letter)
         return "".join(out)
+    if kind == "name":
+        return " ".join(new.upper() if old.isupper() else new for old, new in zip(text.split(" "), value.split(" "), strict=True))
     return value
 
 
@@ -152,7 +181,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_column: str = "doc_id"
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            rows = [(i, kind, canonical(kind, text[a:b])) for i, text in enumerate(chunk.column("text").to_pylist()) if text for a, b, kind in find_entities(text)]
+            texts = chunk.column("text").to_pylist()
+            rows = [(i, kind, value) for i, text in enumerate(texts) if text for a, b, kind in find_entities(text) for value in canonical(kind, text[a:b]).split(" ")]
             rows = sorted(set(rows))
             owner, kinds, values = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_pydict({"id": chunk.column("id").take(pa.array(owner, pa.int64())), "kind": pa.array(kinds, pa.string()), "value": pa.array(values, pa.string())})
@@ -167,7 +197,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_column: str = "doc_id"
             new = {(x["kind"], x["value"]): x["surrogate"] for x in changes or ()}
             parts, at, count = [], 0, 0
             for a, b, kind in find_entities(text) if text and new else ():
-                parts += [text[at:a], written_like(kind, text[a:b], new[kind, canonical(kind, text[a:b])])]
+                value = " ".join(new[kind, x] for x in canonical(kind, text[a:b]).split(" "))
+                parts += [text[at:a], written_like(kind, text[a:b], value)]
                 at, count = b, count + 1
             texts.append(text if text is None else "".join([*parts, text[at:]]))
             counts.append(count)

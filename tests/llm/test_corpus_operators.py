@@ -207,6 +207,21 @@ def test_surrogates_are_distinct_and_consistent(spark, nothing):
     assert pii.replace_personal_data(nothing, b"k").count() == 0
 
 
+def test_later_mentions_and_phones_of_several_countries(spark):
+    # Made-up people and numbers.
+    text = "Frau Anna Keller rief an. Keller said so, KELLER too, and Kellers Hund; Kellerei stays. Mr Keller"
+    phones = ["+49 30 1234567", "030 1234567", "+49 (0)30 1234567", "+33 1 23 45 67 89", "01 23 45 67 89", "+34 612 345 678", "612 34 56 78", "0151/23456789", "+1 309 555 0001", "309-555-0001"]
+    docs = spark.createDataFrame([(0, text), *((i, f"Tel. {x}, 20 times") for i, x in enumerate(phones, 1))], "doc_id bigint, text string")
+    new = {x["doc_id"]: x["text"] for x in pii.replace_personal_data(docs, b"k" * 32).collect()}
+    first, last = re.match(r"Frau (\w+) (\w+) rief", new[0]).groups()
+    assert first != "Anna" and last != "Keller"
+    assert new[0] == f"Frau {first} {last} rief an. {last} said so, {last.upper()} too, and {last}s Hund; Kellerei stays. Mr {last}"
+    found = [re.fullmatch(r"Tel\. (.*), 20 times", new[i]).group(1) for i in range(1, len(phones) + 1)]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(found, phones, strict=True))
+    digits = [re.sub(r"\D", "", x) for x in found]
+    assert digits[0][2:] == digits[1][1:] == digits[2][3:] and digits[3][2:] == digits[4][1:] and digits[5][2:] == digits[6] and digits[8][1:] == digits[9]
+
+
 def test_perplexity_tells_prose_from_noise(spark, nothing):
     rng = random.Random(2)
     words = prose(rng, 300).split()
