@@ -7,7 +7,8 @@ vowels, a card's check digit stays as right as it was, and a name keeps its endi
 which carries the gender.  Each word of a name has its own surrogate, and once a name is
 found, its words are replaced wherever they stand in the document.  A permutation never gives two entities one surrogate; a
 surrogate that equals another entity of the corpus is drawn again, and the table of
-all entities is checked until every surrogate is new and distinct.  The same entity
+all entities is checked until every surrogate is new and distinct.  Where a format has
+too few free values, surrogates get longer.  The same entity
 gets the same surrogate in all documents.
 """
 
@@ -52,6 +53,18 @@ KINDS: tuple[tuple[str, re.Pattern, str], ...] = (
 _LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгдзклмнпрстфхцчшщ")
 _CLASSES = {letter: letters for letters in (*_LETTERS, *(x.upper() for x in _LETTERS), "0123456789") for letter in letters}
 ROUNDS = 3
+#: Draws of the same format before surrogates get longer.
+SAME_FORMAT = 20
+#: From here on come scripts other than Latin, Greek and Cyrillic.
+_OTHER_SCRIPTS = "\u0530"
+
+
+def _class(letter: str) -> str:
+    """The letters that may replace one: those of its class, or in other scripts the ones near it."""
+    if letter in _CLASSES or letter < _OTHER_SCRIPTS or not letter.isalpha():
+        return _CLASSES.get(letter, "")
+    start, kind = ord(letter) // 128 * 128, unicodedata.category(letter)
+    return "".join(x for x in map(chr, range(start, start + 128)) if unicodedata.category(x) == kind)
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -103,7 +116,26 @@ def _permute(values: list[int], sizes: list[int], key: bytes, tweak: str) -> lis
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of a canonical value; attempts differ, and each is one to one."""
+    """The replacement of a canonical value; attempts differ.
+
+    The first ``SAME_FORMAT`` attempts are each one to one.  Later ones add a letter or digit
+    each, drawn by a hash of the value; addresses of machines have a fixed length.
+    """
+    new = _same_format(kind, value, key, attempt)
+    more = attempt - SAME_FORMAT + 1
+    if more <= 0 or kind == "ip":
+        return new
+    letters = "0123456789"
+    if kind in ("email", "name"):
+        last = value[-1].lower()
+        letters = _class(last) if last >= _OTHER_SCRIPTS else next((a + b for a, b in zip(_LETTERS[::2], _LETTERS[1::2], strict=True) if last in a + b), _LETTERS[0])
+    drawn = (hashlib.blake2b(f"{kind}|{value}|{attempt}|{i}".encode(), key=key, digest_size=8).digest() for i in range(more))
+    added = "".join(letters[int.from_bytes(x, "big") % len(letters)] for x in drawn)
+    at = {"email": 0, "name": len(new) - 1}.get(kind, len(new))
+    return new[:at] + added + new[at:]
+
+
+def _same_format(kind: str, value: str, key: bytes, attempt: int) -> str:
     tweak = f"{kind}|{attempt}"
     if kind == "ip":
         return ".".join(map(str, _permute([int(x) for x in value.split(".")], [256] * 4, key, tweak)))
@@ -113,9 +145,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return "".join(map(str, [*new, (_check_digit(new) + digits[-1] - _check_digit(digits[:-1])) % 10]))
     # An address keeps its top-level domain, a name the last letter of each part.
     fixed = set(range(value.rindex("."), len(value))) if kind == "email" else set()
-    fixed |= {m.end() - 1 for m in re.finditer(r"\w+", value)} if kind == "name" else set()
-    places = [i for i, letter in enumerate(value) if letter in _CLASSES and i not in fixed]
-    classes = [_CLASSES[value[i]] for i in places]
+    fixed |= {m.end() - 1 for m in re.finditer(r"\w+", value) if value[m.end() - 1] < _OTHER_SCRIPTS} if kind == "name" else set()
+    places = [i for i, letter in enumerate(value) if i not in fixed and _class(letter)]
+    classes = [_class(value[i]) for i in places]
     shape = "".join("\0" if i in set(places) else x for i, x in enumerate(value))
     new = _permute([c.index(value[i]) for i, c in zip(places, classes, strict=True)], list(map(len, classes)), key, f"{tweak}|{shape}")
     letters = list(value)
@@ -135,7 +167,7 @@ def written_like(kind: str, text: str, value: str) -> str:
                 out.append(letter)
             else:
                 out.append(next(digits) if letter.isdigit() else letter)
-        return "".join(out)
+        return "".join([*out, *digits])
     if kind == "name":
         return " ".join(new.upper() if old.isupper() else new for old, new in zip(text.split(" "), value.split(" "), strict=True))
     return value
@@ -163,9 +195,8 @@ def surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
         won = stored(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).select("kind", "value", "surrogate"), "surrogates")
         done = won if done is None else done.unionByName(won)
         pending = stored(drawn.join(won, ["kind", "value"], "left_anti").select("kind", "value"), "surrogates")
-        # A name of one letter, say, may have no other of its format; it is masked.
-        if pending.isEmpty() or attempt == 20:
-            return done.unionByName(pending.withColumn("surrogate", F.concat(F.lit("["), "kind", F.lit("]"))))
+        if pending.isEmpty():
+            return done
         taken = taken.unionByName(won.select("kind", "surrogate"))
         attempt += 1
 

@@ -222,6 +222,14 @@ def test_later_mentions_and_phones_of_several_countries(spark):
     assert digits[0][2:] == digits[1][1:] == digits[2][3:] and digits[3][2:] == digits[4][1:] and digits[5][2:] == digits[6] and digits[8][1:] == digits[9]
 
 
+def test_names_of_a_crowded_format_stay_different_people(spark):
+    names = [*(f"{x}u" for x in "BCDFGHJKLMNPQRSTVWXYZ"), "王伟", "李娜", "محمد"]
+    table = pii.surrogate_table(spark.createDataFrame([("name", x) for x in names], "kind string, value string"), b"k" * 32).collect()
+    new = {x["surrogate"] for x in table}
+    assert {x["value"] for x in table} == set(names) and len(new) == len(names)
+    assert not new & set(names) and all(x.isalpha() for x in new)
+
+
 def test_perplexity_tells_prose_from_noise(spark, nothing):
     rng = random.Random(2)
     words = prose(rng, 300).split()
