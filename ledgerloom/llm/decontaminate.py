@@ -220,30 +220,34 @@ def benchmark_hits(
 
     The benchmark is a query set: it is sent to the tasks in parts of at most
     ``PASS_CHARS`` characters (or one item), each searched against all documents.
-    Repeated ids are only told apart while the benchmark fits into one part.
+    With several parts, documents are stored with a number for each row, so that rows
+    that repeat an id or have none stay apart.
     """
-    schema = f"id {docs.schema[id_column].dataType.simpleString()}, n_words bigint, n_hit bigint, items array<string>, spans {SPANS}"
+    schema = f"row bigint, id {docs.schema[id_column].dataType.simpleString()}, n_words bigint, n_hit bigint, items array<string>, spans {SPANS}"
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def search(part: list[tuple[str, str | None]]) -> DataFrame:
+    def search(rows: DataFrame, part: list[tuple[str, str | None]]) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(Windows(part, window))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in chunks(batches, "text", SHARD_BYTES):
                 found = search_shard(shard.column("text"), sent.value)
                 columns = {k: pa.array([x[k] for x in found], t) for k, t in _ARROW.items()}
-                yield pa.RecordBatch.from_pydict({"id": shard.column("id"), **columns})
+                yield pa.RecordBatch.from_pydict({"row": shard.column("row"), "id": shard.column("id"), **columns})
 
-        return source.mapInArrow(run, schema)
+        return rows.mapInArrow(run, schema)
 
     parts = _passes(benchmark, item_column, benchmark_text)
-    found, second = search(next(parts)), next(parts, None)
-    if second is not None:
-        found = stored(found, "benchmark-hits")
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        found = search(source.withColumn("row", F.lit(0).cast("bigint")), first)
+    else:
+        rows = stored(source.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        found = stored(search(rows, first), "benchmark-hits")
         for part in (second, *parts):
-            found = found.unionByName(stored(search(part), "benchmark-hits"))
+            found = found.unionByName(stored(search(rows, part), "benchmark-hits"))
         found = _merged(found)
-    return found.withColumnRenamed("id", id_column)
+    return found.drop("row").withColumnRenamed("id", id_column)
 
 
 _ARROW = {
@@ -255,7 +259,7 @@ _ARROW = {
 
 
 def _merged(found: DataFrame) -> DataFrame:
-    """One row per document from the rows of several passes, overlapping spans joined."""
+    """One row per document row from the rows of several passes, overlapping spans joined."""
 
     def add(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -268,7 +272,7 @@ def _merged(found: DataFrame) -> DataFrame:
         touches = (F.size(spans) > 0) & (last["end_word"] >= span["first_word"])
         return F.when(touches, F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))).otherwise(F.concat(spans, F.array(span)))
 
-    together = found.groupBy("id").agg(
+    together = found.groupBy("row", "id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),

@@ -97,6 +97,14 @@ def test_benchmark_hits_and_several_passes(spark, docs, texts, nothing, monkeypa
     assert {x["n_hit"] for x in decontaminate.benchmark_hits(docs, benchmark.limit(0)).collect()} == {0}
 
 
+def test_repeated_ids_stay_apart_in_several_passes(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "x d e f"), (None, "a b c"), (None, "")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([("p", "a b c"), ("q", "d e f")], "item_id string, text string")
+    whole = sorted(map(repr, decontaminate.benchmark_hits(docs, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "PASS_CHARS", 1)
+    assert len(whole) == 4 and sorted(map(repr, decontaminate.benchmark_hits(docs, benchmark).collect())) == whole
+
+
 def test_secrets(spark, nothing):
     # Made-up credentials.
     text = 'é Api_Key = "abc/123-x" password:short token=12 AKIA' + "Z9" * 9 + " " + "0af" * 8 + " secret: deadbeef"
