@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, pii, quality_model, secret_scan, toxicity
+from ledgerloom.llm import bpe, decontaminate, exact_dedup, jaccard_join, lexical_search, line_dedup, pii, quality_model, secret_scan, suffix_tree, toxicity
 
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 CONTAMINATED_SHARE = 20
@@ -117,3 +117,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the decoded text."""
     encoded = bpe.encode_documents(read(spark, folder, "documents"), vocabulary_path(), digests=True)
     return encoded.withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"})
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a suffix tree grown from all but a seventh of them."""
+    docs = read(spark, folder, "documents")
+    left_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = suffix_tree.score_texts(docs, docs.where(~F.coalesce(left_out, F.lit(False))))
+    return scored.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
