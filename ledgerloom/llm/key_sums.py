@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks, mix
 
-#: Keys that all tasks know, at most; each has more than this part of all occurrences.
+#: Keys that all tasks know, at most.
 FREQUENT = 1 << 20
+#: Keys of this many occurrences or more count as equally frequent.
+_OFTEN = 10_000
 #: Places for frequent keys; of several with one place the most frequent takes it.
 PLACES = 1 << 21
 #: Bits of the bitmap for each key, and in all (64 MB).
@@ -72,6 +74,34 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
 
 
+def _least_frequent(table: DataFrame) -> int:
+    """The least number of occurrences that ``FREQUENT`` keys at most have or exceed."""
+    room, least = FREQUENT, _OFTEN + 1
+    for n, keys in table.groupBy(F.least("n", F.lit(_OFTEN)).alias("n")).count().orderBy(F.desc("n")).collect():
+        room -= keys
+        if room < 0:
+            break
+        least = n
+    return least
+
+
+def _packed(shards: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Keys and what belongs to them, dealt into shards and sorted by key: (shard, keys, columns)."""
+    shard = keys % shards
+    order = np.lexsort((keys, shard))
+    ends = np.cumsum(np.bincount(shard, minlength=shards)).tolist()
+    for i, (a, b) in enumerate(zip([0, *ends], ends, strict=False)):
+        if b > a:
+            part = order[a:b]
+            yield i, keys[part], *(x[part] for x in columns)
+
+
+def _rows(packed: list[tuple], *columns: str) -> pa.RecordBatch:
+    found = zip(*packed, strict=True) if packed else ((),) * (1 + len(columns))
+    types = (pa.int64(), *(pa.binary(),) * len(columns))
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(found, types, strict=True)], ["shard", *columns])
+
+
 def key_sums(texts: DataFrame, table: DataFrame, find: Callable[[pa.Array], Found], kinds: int = 1) -> DataFrame:
     """For each row of ``texts`` (id, text) and each kind of key, numbered from 0, what the table holds.
 
@@ -80,8 +110,7 @@ def key_sums(texts: DataFrame, table: DataFrame, find: Callable[[pa.Array], Foun
     ``hits_i`` (how many of them are in the table) and ``sum_i`` (of their values).
     """
     context = texts.sparkSession.sparkContext
-    rows, total = table.agg(F.count("*"), F.sum("n")).first()
-    often = F.col("n") * FREQUENT > (total or 0)
+    rows, often = table.count(), F.col("n") >= _least_frequent(table)
     sent = context.broadcast((FrequentKeys(table.where(often).select("key", "n", "value").toArrow()), KeyFilter(table, rows)))
     shards = max(1, round(rows / SHARD_KEYS))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -109,27 +138,24 @@ def key_sums(texts: DataFrame, table: DataFrame, find: Callable[[pa.Array], Foun
             keys, text, kind = find(chunk.column("text"))
             far = np.flatnonzero(held.may_hold(keys))
             far = far[~frequent.look_up(keys[far])[0]]
-            keys, slot = keys[far], text[far] * kinds + kind[far]
-            refs = chunk.column("ref").to_numpy()
-            shard = keys % shards
-            order = np.lexsort((keys, shard))
-            ends = np.cumsum(np.bincount(shard, minlength=shards)).tolist()
-            parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if b > a]
-            packed = []
-            for i, part in parts:
+            refs, packed = chunk.column("ref").to_numpy(), []
+            for shard, keys, slot in _packed(shards, keys[far], text[far] * kinds + kind[far]):
                 # Each document is named once; keys refer to it by a small number.
-                used, number = np.unique(slot[part], return_inverse=True)
-                packed.append((i, keys[part].tobytes(), number.astype(np.uint32).tobytes(), refs[used // kinds].tobytes(), (used % kinds).astype(np.uint8).tobytes()))
-            columns = zip(*packed, strict=True) if packed else ((),) * 5
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), *(pa.binary(),) * 4), strict=True)], ["shard", "keys", "numbers", "refs", "kinds"])
+                used, number = np.unique(slot, return_inverse=True)
+                width = 2 if len(used) <= 1 << 16 else 4
+                packed.append((shard, keys.tobytes(), number.astype(f"u{width}").tobytes(), refs[used // kinds].tobytes(), (used % kinds).astype(np.uint8).tobytes()))
+            yield _rows(packed, "keys", "numbers", "refs", "kinds")
 
     def unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(~sent.value[0].look_up(batch.column("key").to_numpy())[0]))
+            keys, value = (batch.column(x).to_numpy() for x in ("key", "value"))
+            rare = ~sent.value[0].look_up(keys)[0]
+            yield _rows([(shard, keys.tobytes(), value.tobytes()) for shard, keys, value in _packed(shards, keys[rare], value[rare])], "keys", "values")
 
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("key")
-        known, value = held.column("key").to_numpy(), held.column("value").to_numpy()
+        known, value = (np.frombuffer(b"".join(held.column(x).to_pylist()), kind) for x, kind in (("keys", np.int64), ("values", np.float64)))
+        order = np.argsort(known)
+        known, value = known[order], value[order]
         found = [(np.zeros(0, np.int64), {x: np.zeros(0) for x in sums})]
         for keys, numbers, refs, kind in zip(*(asked.column(x).to_pylist() for x in ("keys", "numbers", "refs", "kinds")), strict=True):
             if not len(known):
@@ -138,14 +164,15 @@ def key_sums(texts: DataFrame, table: DataFrame, find: Callable[[pa.Array], Foun
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             hit = known[at] == keys
             slot = np.arange(len(refs)) * kinds + np.frombuffer(kind, np.uint8)
-            found.append((refs, summed(slot[np.frombuffer(numbers, np.uint32)[hit]], value[at[hit]], len(refs))))
+            number = np.frombuffer(numbers, f"u{len(numbers) // len(keys)}")
+            found.append((refs, summed(slot[number[hit]], value[at[hit]], len(refs))))
         columns = {x: np.concatenate([part[x] for _, part in found]) for x in sums}
         return pa.table({"ref": np.concatenate([refs for refs, _ in found]), **{x: pa.array(v, pa.float64()) for x, v in columns.items()}})
 
     bigints = ", ".join(f"{x} {'double' if x.startswith('sum') else 'bigint'}" for x in counts + sums)
     here = source.mapInArrow(near, f"ref bigint, id {id_type}, {bigints}")
     wanted = source.mapInArrow(asked, "shard bigint, keys binary, numbers binary, refs binary, kinds binary").groupBy("shard")
-    rest = table.select("key", "value").mapInArrow(unknown, "key bigint, value double").withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
+    rest = table.select("key", "value").mapInArrow(unknown, "shard bigint, keys binary, values binary").groupBy("shard")
     there = wanted.cogroup(rest).applyInArrow(meet, ", ".join(["ref bigint", *(f"{x} double" for x in sums)]))
     more = there.groupBy("ref").agg(*(F.sum(x).alias(f"more_{x}") for x in sums))
     # Rows that repeat both id and text asked for the same keys; each takes its part.

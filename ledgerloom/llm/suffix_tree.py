@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, text_buffer
 from ledgerloom.llm.key_sums import Found, KeyFilter, key_sums, pair_keys
-from ledgerloom.llm.tables import stored
+from ledgerloom.llm.tables import Scratch, stored
 
 #: Words of the longest context.
 DEPTH = 2
@@ -103,7 +103,7 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(_state_keys(batch.column("key").to_numpy())), *batch.columns[1:]], batch.schema.names)
 
 
-def _grow(texts: DataFrame, shorter: DataFrame, total: int, depth: int, least_gain: float) -> tuple[DataFrame, DataFrame]:
+def _grow(texts: DataFrame, shorter: DataFrame, total: int, depth: int, least_gain: float, tree: Scratch) -> tuple[DataFrame, DataFrame]:
     """The next level: sequences (key, n, p) for the level after it, and the values of the states it keeps.
 
     ``shorter`` holds the sequences of ``depth`` words: how often each occurs, and the
@@ -112,27 +112,29 @@ def _grow(texts: DataFrame, shorter: DataFrame, total: int, depth: int, least_ga
     seen = None
     if depth > 1:
         seen = texts.sparkSession.sparkContext.broadcast(KeyFilter(shorter, shorter.count()))
-    found = stored(_sequences(texts, depth, seen), "context-counts")
     uses = shorter.withColumnRenamed("n", "uses")
-    lower = stored(_known(found, "lower", uses, total), "context-words")
-    repeated = lower.groupBy("context").agg(F.sum(F.col("n") - 1).alias("kept"), F.count("*").alias("repeated"))
-    states = _known(repeated, "context", uses.select("key", "uses", F.col("uses").alias("occurs")), total)
-    states = stored(states.withColumn("different", F.col("occurs") - F.col("kept")).select(F.col("context").alias("key"), F.col("occurs").alias("uses"), "occurs", "different", "repeated"), "context-states")
-    pairs = _known(lower, "context", states, total)
-    # Every occurrence predicted from the others, against the shorter context's prediction.
-    others, different = F.col("occurs") - 1, F.col("different")
-    gain = F.col("n") * F.log((F.col("n") - 2) / (others * F.col("p")) + different / others)
-    once = different - F.col("repeated")
-    lost = F.when(once > 0, once * F.log((different - 1) / others)).otherwise(0.0)
-    tested = pairs.groupBy("context").agg(F.sum(gain).alias("gain")).withColumnRenamed("context", "key").join(states, "key")
-    kept = stored(tested.where(F.col("gain") + lost > least_gain).select("key", "uses", "occurs", "different"), "context-states")
-    own = (F.col("n") - 1) / F.col("occurs")
-    freed = different / F.col("occurs")
-    joined = _known(lower, "context", kept, total)
-    gained = joined.select("context", "lower", "n", (own + freed * F.col("p")).alias("p"), F.log10(1 + own / (freed * F.col("p"))).alias("value"))
-    other = lower.join(kept.select(F.col("key").alias("context")), "context", "left_anti").select("context", "lower", "n", "p", F.lit(None).cast("double").alias("value"))
-    longer = stored(gained.unionByName(other).mapInArrow(_keyed, "key bigint, n bigint, p double, value double"), "context-sequences")
-    freeing = kept.select("key", F.col("occurs").alias("n"), F.log10(freed).alias("value")).mapInArrow(_named, "key bigint, n bigint, value double")
+    with Scratch(texts.sparkSession) as scratch:
+        found = scratch.stored(_sequences(texts, depth, seen), "context-counts")
+        lower = scratch.stored(_known(found, "lower", uses, total), "context-words")
+        repeated = lower.groupBy("context").agg(F.sum(F.col("n") - 1).alias("kept"), F.count("*").alias("repeated"))
+        states = _known(repeated, "context", uses.select("key", "uses", F.col("uses").alias("occurs")), total)
+        different = F.col("occurs") - F.col("kept")
+        states = scratch.stored(states.select(F.col("context").alias("key"), F.col("occurs").alias("uses"), "occurs", different.alias("different"), "repeated"), "context-states")
+        # Every occurrence predicted from the others, against the shorter context's prediction.
+        others, different = F.col("occurs") - 1, F.col("different")
+        gain = F.col("n") * F.log((F.col("n") - 2) / (others * F.col("p")) + different / others)
+        once = different - F.col("repeated")
+        lost = F.when(once > 0, once * F.log((different - 1) / others)).otherwise(0.0)
+        gains = _known(lower, "context", states, total).groupBy("context").agg(F.sum(gain).alias("gain"))
+        tested = gains.withColumnRenamed("context", "key").join(states, "key").where(F.col("gain") + lost > least_gain)
+        kept = scratch.stored(tested.select("key", "uses", "occurs", "different"), "kept-states")
+        own, freed = (F.col("n") - 1) / F.col("occurs"), different / F.col("occurs")
+        joined = _known(lower, "context", kept, total)
+        gained = joined.select("context", "lower", "n", (own + freed * F.col("p")).alias("p"), F.log10(1 + own / (freed * F.col("p"))).alias("value"))
+        other = lower.join(kept.select(F.col("key").alias("context")), "context", "left_anti").select("context", "lower", "n", "p", F.lit(None).cast("double").alias("value"))
+        longer = tree.stored(gained.unionByName(other).mapInArrow(_keyed, "key bigint, n bigint, p double, value double"), "context-sequences")
+        freeing = kept.select("key", F.col("occurs").alias("n"), F.log10(freed).alias("value")).mapInArrow(_named, "key bigint, n bigint, value double")
+        freeing = tree.stored(freeing, "freed-shares")
     return longer.select("key", "n", "p"), longer.where("value is not null").select("key", "n", "value").unionByName(freeing)
 
 
@@ -153,15 +155,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
             key, n = np.unique(_tokens(chunk.column("text"))[0], return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": key, "n": pa.array(n, pa.int64())})
 
-    words = stored(texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    whole = total + different + 1
-    level = words.withColumn("p", (F.col("n") + 1) / whole)
-    table = words.withColumn("value", F.log10(F.col("n") + 1.0))
-    for i in range(1, depth + 1):
-        level, values = _grow(texts, level, total, i, least_gain)
-        table = table.unionByName(values)
-    table = stored(table, "suffix-tree")
+    with Scratch(docs.sparkSession) as tree:
+        words = tree.stored(texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+        different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        whole = total + different + 1
+        level = words.withColumn("p", (F.col("n") + 1) / whole)
+        table = words.withColumn("value", F.log10(F.col("n") + 1.0))
+        for i in range(1, depth + 1):
+            level, values = _grow(texts, level, total, i, least_gain, tree)
+            table = table.unionByName(values)
+        table = stored(table, "suffix-tree")
 
     def find(texts: pa.Array) -> Found:
         key, text = _tokens(texts)
