@@ -131,12 +131,21 @@ def _search(sets: DataFrame, id_type: str, threshold: int) -> DataFrame:
     return links_in_families(sets, F.size("shingles"), _families(sets, threshold), id_type, threshold)
 
 
-def links_in_families(sets: DataFrame, size: Column, families: DataFrame, id_type: str, threshold: float, read: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
+def links_in_families(
+    sets: DataFrame,
+    size: Column,
+    families: DataFrame,
+    id_type: str,
+    threshold: float,
+    read: Callable[[pa.Array], pa.Array] | None = None,
+    compare: Callable[..., list[tuple[int, int]]] | None = None,
+) -> DataFrame:
     """Links (a, b) that connect all sets of one family whose similarity reaches ``threshold`` hundredths.
 
     ``sets`` holds (id, shingles), ``families`` (id, family); ``size`` is how many
     shingles a set has at most.  ``read`` makes the sorted distinct shingles of each row
-    where the column holds what they are made of.
+    where the column holds what they are made of.  ``compare`` searches the sets of a task
+    in place of ``overlapping_sets``, and is given the family of each as well.
     """
     members = stored(sets.select("id", size.cast("bigint").alias("n")).join(families, "id"), "shingle-families")
     weights = members.groupBy("family").agg(F.sum("n").alias("weight"))
@@ -149,6 +158,7 @@ def links_in_families(sets: DataFrame, size: Column, families: DataFrame, id_typ
     dealt = planned.withColumn("other", other).select(
         "id",
         "shingles",
+        F.col("family").alias("kin"),
         F.when(large, F.col("family")).alias("family"),
         F.when(large, F.least("block", "other")).otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks))).alias("i"),
         F.when(large, F.greatest("block", "other")).otherwise(F.lit(-1)).alias("j"),
@@ -161,13 +171,14 @@ def links_in_families(sets: DataFrame, size: Column, families: DataFrame, id_typ
         values = group.column("shingles").combine_chunks()
         values = read(values) if read else values
         ids = group.column("id")
-        pairs = overlapping_sets(
+        given = (
             np.asarray(values.flatten()),
             np.concatenate([[0], np.cumsum(np.asarray(values.value_lengths()))]),
             np.asarray(group.column("indexed")),
             np.asarray(group.column("asked")),
             threshold,
         )
+        pairs = compare(*given, np.asarray(group.column("kin"))) if compare else overlapping_sets(*given)
         return pa.table({"a": ids.take(pa.array([a for a, _ in pairs], pa.int64())), "b": ids.take(pa.array([b for _, b in pairs], pa.int64()))})
 
     return dealt.groupBy("family", "i", "j").applyInArrow(search, f"a {id_type}, b {id_type}")

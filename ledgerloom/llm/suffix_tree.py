@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, text_buffer
 from ledgerloom.llm.key_sums import Found, KeyFilter, key_sums, pair_keys
-from ledgerloom.llm.tables import Scratch, stored
+from ledgerloom.llm.tables import Scratch, spread_join, stored
 
 #: Words of the longest context.
 DEPTH = 2
@@ -64,12 +64,7 @@ def _state_keys(contexts: np.ndarray) -> np.ndarray:
 
 def _known(rows: DataFrame, column: str, table: DataFrame, total: int) -> DataFrame:
     """Join rows with the table's row for ``column``; those of frequent keys do not move."""
-    named = table.withColumnRenamed("key", column)
-    often = F.col("uses") * FREQUENT > total
-    frequent = F.broadcast(named.where(often))
-    near = rows.join(frequent.drop("uses"), column)
-    far = rows.join(frequent.select(column), column, "left_anti").join(named.where(~often).drop("uses"), column)
-    return near.unionByName(far)
+    return spread_join(rows, table.withColumnRenamed("key", column), [column], "uses", total, FREQUENT).drop("uses")
 
 
 def _sequences(texts: DataFrame, depth: int, seen: Broadcast | None) -> DataFrame:

@@ -58,16 +58,29 @@ class Scratch:
             folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def spread_join(rows: DataFrame, table: DataFrame, on: list[str], uses: str, total: int, most: int) -> DataFrame:
+    """Join ``rows`` with the one row that ``table`` has for their key; rows of hot keys do not move.
+
+    ``uses`` names the table's column of how often a key is used, ``total`` is at least
+    their sum.  Keys with more than one in ``most`` of all uses are hot; there are fewer
+    than ``most`` of them, which are broadcast.
+    """
+    hot = F.col(uses) * most > total
+    near = F.broadcast(table.where(hot))
+    far = rows.join(near.select(on), on, "left_anti").join(table.where(~hot), on)
+    return rows.join(near, on).unionByName(far)
+
+
 def _marked(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
-    """``rows`` with ``_maybe``: whether ``column`` may be among ``keys``; true for all that are."""
+    """All of each row as ``row``, and ``maybe``: whether ``column`` may be among ``keys``; true for all that are."""
 
     def place(name: str) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
 
-    bitmaps = keys.groupBy(F.bitmap_bucket_number(place(key)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(key))).alias("_bits"))
-    placed = rows.withColumns({"_part": F.bitmap_bucket_number(place(column)), "_place": F.bitmap_bit_position(place(column))})
-    found = F.expr("(cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int) >> cast(_place % 8 as int)) & 1 = 1")
-    return placed.join(F.broadcast(bitmaps), "_part", "left").select(*rows.columns, F.coalesce(found, F.lit(False)).alias("_maybe"))
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(place(key)).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(key))).alias("bits"))
+    placed = rows.select(F.struct("*").alias("row"), F.bitmap_bucket_number(place(column)).alias("part"), F.bitmap_bit_position(place(column)).alias("place"))
+    found = F.expr("(cast(conv(hex(substring(bits, cast(place div 8 as int) + 1, 1)), 16, 10) as int) >> cast(place % 8 as int)) & 1 = 1")
+    return placed.join(F.broadcast(bitmaps), "part", "left").select("row", F.coalesce(found, F.lit(False)).alias("maybe"))
 
 
 def likely_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
@@ -77,12 +90,12 @@ def likely_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFr
     follows then shuffles few rows it would drop; with very many keys the bitmap fills
     up and lets more rows pass, which costs time but changes no result.
     """
-    return _marked(rows, column, keys, key).where("_maybe").drop("_maybe")
+    return _marked(rows, column, keys, key).where("maybe").select("row.*")
 
 
 def surely_not_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """The rows that ``likely_in`` leaves out."""
-    return _marked(rows, column, keys, key).where("not _maybe").drop("_maybe")
+    return _marked(rows, column, keys, key).where("not maybe").select("row.*")
 
 
 def without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
