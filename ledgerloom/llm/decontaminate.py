@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import ALPHANUMERIC, Words, chunks, text_buffer
-from ledgerloom.llm.tables import stored
+from ledgerloom.sources.scratch import stored
 
 WINDOW = 13
 SAMPLE_STEP = 8

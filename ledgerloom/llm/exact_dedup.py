@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks, fold_ascii, text_buffer
-from ledgerloom.llm.tables import likely_in, stored
+from ledgerloom.llm.tables import likely_in
+from ledgerloom.sources.scratch import stored
 
 FIRST_DIGIT = 64
 SECOND_DIGIT = 1024

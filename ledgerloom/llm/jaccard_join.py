@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, shingle_hashes, text_buffer
-from ledgerloom.llm.components import components
-from ledgerloom.llm.tables import likely_in, stored
+from ledgerloom.llm.tables import likely_in
+from ledgerloom.operators.components import components
+from ledgerloom.sources.scratch import stored
 
 SHINGLE_WORDS = 5
 #: Documents link when overlap / union is at least this many hundredths.

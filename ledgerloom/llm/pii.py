@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks
-from ledgerloom.llm.tables import likely_in, stored, surely_not_in
+from ledgerloom.llm.tables import likely_in, surely_not_in
+from ledgerloom.sources.scratch import stored
 
 _TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Señorita"
 #: North American, French, Spanish and German numbers, with or without the country's code.

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, text_buffer
-from ledgerloom.llm.tables import likely_in, stored
+from ledgerloom.llm.tables import likely_in
+from ledgerloom.sources.scratch import stored
 
 #: Frequent words, whose figures every task knows; they go by a number, others by their hash.
 VOCABULARY = 65_535

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_words import chunks
-from ledgerloom.llm.tables import stored
+from ledgerloom.sources.scratch import stored
 
 #: Runs of a-z and of the letters from U+00C0 to U+00FF, in UTF-8 after lower-casing A-Z.
 LETTER_RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")

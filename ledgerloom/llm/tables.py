@@ -1,76 +1,14 @@
-"""Small helpers that the corpus operators share: stored intermediate tables."""
+"""Filters by keys that the corpus operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import new_run_dir
-
 #: Bits of a filter; 4 MB, whatever the number of keys.
 FILTER_BITS = 1 << 25
 
 
-#: Removes what a query has shuffled once it ends.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def _write(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back, which cuts its lineage.
-
-    What was shuffled on the way is removed at once, as nothing reads it again.
-    """
-    return _write(df, new_run_dir(df.sparkSession, name))
-
-
-class Scratch:
-    """Stored tables that only a part of a job needs; leaving the ``with`` block removes them.
-
-    Nothing that is read after the block may depend on them.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._paths: list[str] = []
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def stored(self, df: DataFrame, name: str) -> DataFrame:
-        self._paths.append(new_run_dir(self._spark, name))
-        return _write(df, self._paths[-1])
-
-    def __exit__(self, *_: object) -> None:
-        context = self._spark.sparkContext
-        for path in self._paths:
-            folder = context._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def spread_join(rows: DataFrame, table: DataFrame, on: list[str], uses: str, total: int, most: int) -> DataFrame:
-    """Join ``rows`` with the one row that ``table`` has for their key; rows of hot keys do not move.
-
-    ``uses`` names the table's column of how often a key is used, ``total`` is at least
-    their sum.  Keys with more than one in ``most`` of all uses are hot; there are fewer
-    than ``most`` of them, which are broadcast.
-    """
-    hot = F.col(uses) * most > total
-    near = F.broadcast(table.where(hot))
-    far = rows.join(near.select(on), on, "left_anti").join(table.where(~hot), on)
-    return rows.join(near, on).unionByName(far)
-
-
 def _marked(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """All of each row as ``row``, and ``maybe``: whether ``column`` may be among ``keys``; true for all that are."""
 

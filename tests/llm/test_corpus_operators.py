@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, pii, quality_model, secret_scan, toxicity
-from ledgerloom.llm.components import components
+from ledgerloom.operators.components import components
 
 SCHEMA = "doc_id bigint, text string, id string, signature int"
 
