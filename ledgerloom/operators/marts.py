@@ -100,9 +100,8 @@ def agg_sales_monthly(fact: DataFrame, date_dim: DataFrame, scale: int = PRICE_S
 def agg_sales_customer(fact: DataFrame, customer_dim: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     """All-time revenue per customer, undated sales included."""
     partial = _partial_revenue(fact, "customer_id", scale)
-    dim = customer_dim.select(F.col("id"))
-    joined = partial.join(dim, partial["customer_id"] == dim["id"], "inner")
-    return joined.groupBy("customer_id").agg(to_cents(F.sum("partial")).alias("revenue"))
+    joined = partial.join(customer_dim, partial["customer_id"] == customer_dim["id"], "left_semi")
+    return joined.select("customer_id", to_cents(F.col("partial")).alias("revenue"))
 
 
 def agg_sales_country(fact: DataFrame, location_dim: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
@@ -113,12 +112,24 @@ def agg_sales_country(fact: DataFrame, location_dim: DataFrame, scale: int = PRI
     return joined.groupBy("country").agg(to_cents(F.sum("partial")).alias("monthly_revenue"))
 
 
-def country_revenue_sql(fact_table: str, location_table: str, scale: int = PRICE_SCALE) -> str:
-    """The country mart as SQL over two catalog tables, for publishing as a view."""
+def _revenue_sql(scale: int) -> str:
+    return f"CAST(ROUND(SUM(CAST(f.quantity AS DECIMAL(10,0)) * CAST(f.price AS DECIMAL(30,{scale}))), 2) AS {REVENUE_TYPE})"
+
+
+def monthly_revenue_sql(fact_table: str, date_table: str, scale: int = PRICE_SCALE) -> str:
+    """The monthly mart as SQL over two catalog tables, for publishing as a view."""
     return (
-        "SELECT l.country, "
-        f"CAST(ROUND(SUM(CAST(f.quantity AS DECIMAL(10,0)) * CAST(f.price AS DECIMAL(30,{scale}))), 2) "
-        f"AS {REVENUE_TYPE}) AS monthly_revenue "
-        f"FROM {fact_table} f JOIN {location_table} l ON f.customer_location_id = l.id "
-        "GROUP BY l.country"
+        "SELECT d.year_number AS year, d.month_of_year AS month, d.quarter_of_year AS quarter, "
+        f"{_revenue_sql(scale)} AS monthly_revenue FROM {fact_table} f JOIN {date_table} d ON f.transaction_date = d.date "
+        "GROUP BY d.year_number, d.month_of_year, d.quarter_of_year"
     )
+
+
+def customer_revenue_sql(fact_table: str, customer_table: str, scale: int = PRICE_SCALE) -> str:
+    """The customer mart as SQL over two catalog tables, for publishing as a view."""
+    return f"SELECT f.customer_id, {_revenue_sql(scale)} AS revenue FROM {fact_table} f LEFT SEMI JOIN {customer_table} c ON f.customer_id = c.id GROUP BY f.customer_id"
+
+
+def country_revenue_sql(fact_table: str, location_table: str, scale: int = PRICE_SCALE) -> str:
+    """The country mart as SQL over two catalog tables, for publishing as a view."""
+    return f"SELECT l.country, {_revenue_sql(scale)} AS monthly_revenue FROM {fact_table} f JOIN {location_table} l ON f.customer_location_id = l.id GROUP BY l.country"
