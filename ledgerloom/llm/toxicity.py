@@ -37,7 +37,9 @@ TRAINING_DOCUMENTS = 4000
 LANDMARKS = 256
 #: Words of clean texts that each training round adds, those scored most toxic.
 HARD_WORDS = 4000
-KEPT_WORDS = 200_000
+#: Words whose scores a task keeps between chunks, and the text of a chunk; both bound its memory.
+KEPT_WORDS = 60_000
+TEXT_BYTES = 1 << 18
 HIGHEST = 3
 PENALTY = 0.2
 _SPACED = re.compile(r"(?<!\w)(?:\w[\W_]{1,3}){2,}\w(?!\w)")
@@ -242,7 +244,7 @@ def score_documents(docs: DataFrame, machine: Machine, id_column: str = "doc_id"
     sent = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", TEXT_BYTES):
             scores = score_texts(sent.value, chunk.column("text").to_pylist())
             yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "score": pa.array(scores, pa.float64())})
         _known.clear()
