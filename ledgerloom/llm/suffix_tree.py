@@ -68,7 +68,7 @@ def _known(rows: DataFrame, column: str, table: DataFrame, total: int) -> DataFr
     return spread_join(rows, table.withColumnRenamed("key", column), [column], "uses", total, FREQUENT).drop("uses")
 
 
-def _sequences(texts: DataFrame, depth: int, seen: Broadcast | None) -> DataFrame:
+def _sequences(texts: DataFrame, depth: int, seen: Broadcast) -> DataFrame:
     """How often each context of ``depth`` words precedes each next word, if more than once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,10 +77,9 @@ def _sequences(texts: DataFrame, depth: int, seen: Broadcast | None) -> DataFram
             for i in range(1, depth):
                 _, _, key, text = _level(key, text, i)
             context, lower, key, _ = _level(key, text, depth)
-            if seen:
-                # A sequence repeats only if both of its parts do.
-                held = seen.value.may_hold(context) & seen.value.may_hold(lower)
-                context, lower, key = context[held], lower[held], key[held]
+            # A sequence repeats only if both of its parts do.
+            held = seen.value.may_hold(context) & seen.value.may_hold(lower)
+            context, lower, key = context[held], lower[held], key[held]
             _, at, n = np.unique(key, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"context": context[at], "lower": lower[at], "n": pa.array(n, pa.int64())})
 
@@ -105,9 +104,8 @@ def _grow(texts: DataFrame, shorter: DataFrame, total: int, depth: int, least_ga
     ``shorter`` holds the sequences of ``depth`` words: how often each occurs, and the
     probability ``p`` of its last word after the others.
     """
-    seen = None
-    if depth > 1:
-        seen = texts.sparkSession.sparkContext.broadcast(KeyFilter(shorter, shorter.count()))
+    repeated = shorter.where("n > 1")
+    seen = texts.sparkSession.sparkContext.broadcast(KeyFilter(repeated, repeated.count()))
     uses = shorter.withColumnRenamed("n", "uses")
     with Scratch(texts.sparkSession) as scratch:
         found = scratch.stored(_sequences(texts, depth, seen), "context-counts")
