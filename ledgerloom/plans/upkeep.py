@@ -108,12 +108,13 @@ class IncrementalWarehouse:
         """Merge a model's newer rows and count the keys that are new and those written again."""
         if model not in self.tables:
             self.tables[model] = PartitionedTable(self.spark, f"{self.root}/{model}", part, delta.schema, [key])
-            self.tables[model].create(delta.limit(0))
+            self.tables[model].create(delta)
+            return {"model": model, "inserted": self.tables[model].read().count(), "updated": 0}
         table = self.tables[model]
         with Scratch(self.spark) as scratch:
             delta = scratch.stored(delta, "newer-rows")
             rows, updated = delta.count(), table.read().join(delta.select(key), key, "left_semi").count()
-            table.merge(delta)
+            table.merge_stored(delta)
         return {"model": model, "inserted": rows - updated, "updated": updated}
 
     def refresh(self, feed: DataFrame, run_ts: dt.datetime, rules: DataFrame) -> list[dict]:
@@ -145,7 +146,10 @@ class IncrementalWarehouse:
         for model, (build, part, key) in gold.items():
             changed.append(self._merge(model, build(self._newer(silver, model), run_ts), part, key))
         self._publish_marts()
-        self.store.write("quality_report", qa.quality_report(self.read_all(), rules))
+        with Scratch(self.spark) as scratch:
+            # Each mart is computed once, however many rules check it.
+            models = {name: scratch.stored(df, name) if name.startswith("agg_") else df for name, df in self.read_all().items()}
+            self.store.write("quality_report", qa.quality_report(models, rules))
         return changed
 
     def _newer(self, source: DataFrame, model: str) -> DataFrame:
