@@ -3,10 +3,12 @@
 The model counts word pairs of trusted text.  A pair's probability is its discounted
 share of its first word's pairs, plus what the discounts free times the share of
 different words that the second word follows.  Every trusted word has its own counts,
-however rare.  They live in a table that grows with the trusted text and is joined in
-shards: documents first score every pair from what is known of frequent words and
-pairs, which all tasks have, and the join adds the figures of all others.  So no shard
-is crowded by frequent pairs.
+however rare.
+
+A text's log-probability is then a sum over its pairs: what the first word's discounts
+free, how often the second word follows others, and what a seen pair gains over an
+unseen one.  These figures form one table, which grows with the trusted text and is
+joined in shards.
 
 Documents are kept up to a quantile, per language, of the perplexity of trusted texts
 that the model was not trained on.
@@ -15,44 +17,23 @@ that the model was not trained on.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, mix, text_buffer
+from ledgerloom.llm.byte_words import BLANK_SEPARATED, Words, chunks, text_buffer
+from ledgerloom.llm.key_sums import Found, key_sums, pair_keys
 from ledgerloom.llm.tables import likely_in
-from ledgerloom.sources.scratch import stored
+from ledgerloom.sources.scratch import Scratch, stored
 
-#: Frequent words, whose figures every task knows; they go by a number, others by their hash.
+#: Frequent words go by a small number, others by their hash, so that their pairs take less room.
 VOCABULARY = 65_535
-#: Word pairs that every task knows.
-FREQUENT_PAIRS = 500_000
-#: Word pairs of documents that one shard takes.
-SHARD_PAIRS = 4_000_000
-#: Bits of the filter that keeps most pairs without a figure from being looked up; 16 MB.
-FILTER_BITS = 1 << 27
 #: Trusted texts above this quantile of perplexity would be dropped.
 KEPT_QUANTILE = 0.99
 #: Stands for the other word where a figure belongs to a single word.
-_ANY = -1
-
-
-@dataclass
-class Figures:
-    """What every task knows: frequent words with their log-probabilities of unseen pairs in two parts, and frequent pairs.
-
-    The last place of ``freed`` and ``follows`` is that of all words without a number.
-    """
-
-    hashes: np.ndarray
-    freed: np.ndarray
-    follows: np.ndarray
-    keys: np.ndarray
-    gains: np.ndarray
-    filter: np.ndarray
+_ANY = np.int64(-1)
 
 
 def _pairs(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,11 +48,6 @@ def _pairs(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return found[:-1][inside], found[1:][inside], text[1:][inside]
 
 
-def _keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word pair."""
-    return mix(mix(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
-
-
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         word, count = np.unique(Words(*text_buffer(chunk.column("text")), BLANK_SEPARATED).hashes().view(np.int64), return_counts=True)
@@ -80,33 +56,18 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        key = _keys(*(np.asarray(batch.column(x)) for x in ("first", "second")))
-        yield pa.RecordBatch.from_pydict({"key": key, "n": batch.column("n"), "gain": batch.column("gain")})
-
-
-def _is_frequent(word: str) -> Column:
-    return F.col(word).between(0, VOCABULARY - 1)
+        key = pair_keys(*(batch.column(x).to_numpy() for x in ("first", "second")))
+        yield pa.RecordBatch.from_pydict({"key": key, "n": batch.column("n"), "value": batch.column("value")})
 
 
 def _with_figures(pairs: DataFrame, column: str, figures: DataFrame) -> DataFrame:
     """Join each pair with what is known of one of its words; pairs of frequent words do not move."""
     named = figures.withColumnRenamed("word", column)
-    frequent = _is_frequent(column)
+    frequent = F.col(column).between(0, VOCABULARY - 1)
     near = pairs.where(frequent).join(F.broadcast(named.where(frequent)), column)
     return near.unionByName(pairs.where(~frequent).join(named.where(~frequent), column))
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap in which the place of every key is set."""
-    # Spark counts places and buckets from 1.
-    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
-    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
-    for part, held in parts.toLocalIterator():
-        bits[part - 1] = np.frombuffer(held, np.uint8)
-    return bits.ravel()
-
-
 def _discounts(counts: DataFrame) -> np.ndarray:
     """How much pairs seen once, twice and more often give up."""
     seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
@@ -118,124 +79,68 @@ def _discounts(counts: DataFrame) -> np.ndarray:
 def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Perplexity of every document under a model of the ``trusted`` texts.
 
-    Returns one row per document id: the id, ``pairs`` (adjacent word pairs) and
-    ``perplexity``, null for texts of fewer than two words.  Ids are whole numbers.
-    Words lie between blanks, with A-Z in lower case.
+    Returns one row per row of ``docs``, whatever its id: the id, ``pairs`` (adjacent word
+    pairs) and ``perplexity``, null for texts of fewer than two words.  Words lie between
+    blanks, with A-Z in lower case.  Without trusted texts all pairs are equally unlikely.
     """
-    context = docs.sparkSession.sparkContext
     texts = trusted.select(F.col(text_column).alias("text"))
     words = texts.mapInArrow(_counted_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").collect()
-    hashes = np.sort(np.array([x["word"] for x in frequent], np.int64))
-    sent = context.broadcast(hashes)
+    sent = docs.sparkSession.sparkContext.broadcast(np.sort(np.array([x["word"] for x in frequent], np.int64)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             first, second, _ = _pairs(chunk.column("text"), sent.value)
-            _, at, n = np.unique(_keys(first, second), return_index=True, return_counts=True)
+            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"first": first[at], "second": second[at], "n": pa.array(n, pa.int64())})
 
-    counts = stored(texts.mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n")), "pair-counts")
-
-    discounts = _discounts(counts)
-    d = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    firsts = stored(counts.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (F.sum(d) / F.sum("n")).alias("freed")), "first-words")
-    seconds = stored(counts.groupBy(F.col("second").alias("word")).agg((F.count("*") + 0.5).alias("follows")), "second-words")
-    # Words that follow no trusted word share half a count.
-    whole = (seconds.agg(F.sum("follows")).first()[0] or 0) + 0.5
-    seconds = seconds.withColumn("follows", F.col("follows") / whole)
-    unknown = float(np.log(0.5 / whole))
-    freed, follows = np.zeros(len(hashes) + 1), np.full(len(hashes) + 1, unknown)
-    for word, value in firsts.where(_is_frequent("word")).select("word", F.log("freed")).collect():
-        freed[word] = value
-    for word, value in seconds.where(_is_frequent("word")).select("word", F.log("follows")).collect():
-        follows[word] = value
-
-    # What a seen pair's log-probability is above that of an unseen one, and a rarer word's above that of an unknown one.
-    gain = F.log1p((F.col("n") - d) / F.col("total") / (F.col("freed") * F.col("follows")))
-    seen = _with_figures(_with_figures(counts, "first", firsts), "second", seconds).select("first", "second", "n", gain.cast("float").alias("gain"))
-    other, none = F.lit(_ANY).cast("bigint"), F.lit(0).cast("bigint").alias("n")
-    before = firsts.where(~_is_frequent("word")).select(F.col("word").alias("first"), other.alias("second"), none, F.log("freed").cast("float").alias("gain"))
-    after = seconds.where(~_is_frequent("word")).select(other.alias("first"), F.col("word").alias("second"), none, (F.log("follows") - unknown).cast("float").alias("gain"))
-    gains = stored(seen.unionByName(before).unionByName(after).mapInArrow(_keyed, "key bigint, n bigint, gain float"), "pair-gains")
-    top = gains.where("n > 0").orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).select("key", "gain").toArrow().sort_by("key")
-    figures = context.broadcast(Figures(hashes, freed, follows, top.column("key").to_numpy(), top.column("gain").to_numpy(), _filter(gains)))
-    source = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-
-    def known_pairs(keys: np.ndarray, known: Figures) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs every task knows, and their places."""
-        if not len(known.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(known.keys, keys), len(known.keys) - 1)
-        return known.keys[at] == keys, at
-
-    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = figures.value
-        last = len(known.hashes)
-        for chunk in chunks(batches, "text"):
-            first, second, text = _pairs(chunk.column("text"), known.hashes)
-            frequent, at = known_pairs(_keys(first, second), known)
-            score = known.freed[np.where((first >= 0) & (first < last), first, last)] + known.follows[np.where((second >= 0) & (second < last), second, last)]
-            score[frequent] += known.gains[at[frequent]]
-            size = chunk.num_rows
-            yield pa.RecordBatch.from_pydict({"id": chunk.column("id"), "pairs": pa.array(np.bincount(text, minlength=size)), "score": pa.array(np.bincount(text, score, size).astype(float))})
-
-    scored = stored(source.mapInArrow(alone, "id bigint, pairs bigint, score double"), "pair-scores")
-    shards = max(1, round((scored.agg(F.sum("pairs")).first()[0] or 0) / SHARD_PAIRS))
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = figures.value
-        last = len(known.hashes)
-        for chunk in chunks(batches, "text"):
-            first, second, text = _pairs(chunk.column("text"), known.hashes)
-            keys = _keys(first, second)
-            rarer = ~known_pairs(keys, known)[0]
-            before, after = (first < 0) | (first >= last), (second < 0) | (second >= last)
-            other = np.full(len(keys), _ANY)
-            keys = np.concatenate([keys[rarer], _keys(first[before], other[before]), _keys(other[after], second[after])])
-            text = np.concatenate([text[rarer], text[before], text[after]])
-            place = keys % FILTER_BITS
-            held = (known.filter[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            keys, text = keys[held], text[held]
-            shard = keys % shards
-            order = np.lexsort((text, shard))
-            ends = np.cumsum(np.bincount(shard, minlength=shards))
-            ids = np.asarray(chunk.column("id").fill_null(0))[text]
-            parts = [order[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            yield pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int64()), "keys": pa.array([keys[x].tobytes() for x in parts], pa.binary()), "ids": pa.array([ids[x].tobytes() for x in parts], pa.binary())})
-
-    def join(asked: pa.Table, held: pa.Table) -> pa.Table:
-        keys, ids = (np.frombuffer(b"".join(asked.column(x).to_pylist()), np.int64) for x in ("keys", "ids"))
-        known, gain = (held.column(x).to_numpy() for x in ("key", "gain"))
-        if not len(known) or not len(keys):
-            return pa.table({"id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        order = np.argsort(known)
-        known, gain = known[order], gain[order]
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        hit = known[at] == keys
-        documents, place = np.unique(ids[hit], return_inverse=True)
-        return pa.table({"id": documents, "score": np.bincount(place, gain[at[hit]], len(documents)).astype(float)})
-
-    asked = source.where("id is not null").mapInArrow(dealt, "shard bigint, keys binary, ids binary").groupBy("shard")
-    held = gains.select("key", "gain", F.pmod("key", F.lit(shards)).alias("shard")).groupBy("shard")
-    more = asked.cogroup(held).applyInArrow(join, "id bigint, score double").groupBy("id").agg(F.sum("score").alias("more"))
-    score = F.col("score") + F.coalesce("more", F.lit(0.0))
-    return scored.join(more, "id", "left").select(F.col("id").alias(id_column), "pairs", F.when(F.col("pairs") > 0, F.exp(-score / F.col("pairs"))).alias("perplexity"))
+    with Scratch(docs.sparkSession) as scratch:
+        counted = texts.mapInArrow(count, "first bigint, second bigint, n bigint")
+        counts = scratch.stored(counted.groupBy("first", "second").agg(F.sum("n").alias("n")), "pair-counts")
+        discounts = _discounts(counts)
+        d = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+        firsts = counts.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (F.sum(d) / F.sum("n")).alias("freed"))
+        firsts = scratch.stored(firsts, "first-words")
+        seconds = counts.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("uses"), (F.count("*") + 0.5).alias("follows"))
+        seconds = scratch.stored(seconds, "second-words")
+        # Words that follow no trusted word share half a count.
+        whole = (seconds.agg(F.sum("follows")).first()[0] or 0) + 0.5
+        seconds = seconds.withColumn("follows", F.col("follows") / whole)
+        unknown = float(np.log(0.5 / whole))
+        # What a seen pair's log-probability is above that of an unseen one, and a known word's above that of an unknown one.
+        gain = F.log1p((F.col("n") - d) / F.col("total") / (F.col("freed") * F.col("follows")))
+        seen = _with_figures(_with_figures(counts, "first", firsts), "second", seconds.drop("uses"))
+        other = F.lit(int(_ANY)).cast("bigint")
+        before = firsts.select(F.col("word").alias("first"), other.alias("second"), F.col("total").alias("n"), F.log("freed").alias("value"))
+        after = seconds.select(other.alias("first"), F.col("word").alias("second"), F.col("uses").alias("n"), (F.log("follows") - unknown).alias("value"))
+        figures = seen.select("first", "second", "n", gain.alias("value")).unionByName(before).unionByName(after)
+        table = stored(figures.mapInArrow(_keyed, "key bigint, n bigint, value double"), "pair-figures")
+
+    def find(texts: pa.Array) -> Found:
+        first, second, text = _pairs(texts, sent.value)
+        other = np.full(len(first), _ANY)
+        keys = np.concatenate([pair_keys(first, second), pair_keys(first, other), pair_keys(other, second)])
+        return keys, np.tile(text, 3), np.repeat([0, 1], [len(text), 2 * len(text)])
+
+    found = key_sums(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), table, find, kinds=2)
+    score = (F.col("sum_0") + F.col("sum_1")) / F.col("keys_0") + unknown
+    return found.select(F.col("id").alias(id_column), F.col("keys_0").alias("pairs"), F.when(F.col("keys_0") > 0, F.exp(-score)).alias("perplexity"))
 
 
 def keep_fluent(docs: DataFrame, trusted: DataFrame, calibration: Column, quantile: float = KEPT_QUANTILE) -> DataFrame:
     """Judge documents (doc_id, text, lang) by a model of the trusted ones.
 
     The documents whose doc_id is in ``trusted`` train the model, except those that
-    ``calibration`` marks: their perplexities give each language's limit.  Returns
-    doc_id, ``lang``, ``perplexity``, ``limit`` and ``kept``.  Texts of fewer than two words are
-    not kept; in a language without calibration texts the limit is that of all languages.
+    ``calibration`` marks: their perplexities give each language's limit.  Returns one row
+    per document row, those with a null or repeated id included: doc_id, ``lang``,
+    ``perplexity``, ``limit`` and ``kept``.  Texts of fewer than two words are not kept; in a
+    language without calibration texts the limit is that of all languages.
     """
     ids = stored(trusted.select("doc_id").distinct().withColumn("calibrates", calibration), "trusted")
     training = ids.where("not calibrates").select("doc_id")
-    texts = stored(likely_in(docs.select("doc_id", "text"), "doc_id", training, "doc_id").join(training, "doc_id", "left_semi"), "trusted-texts")
-    scored = stored(perplexities(docs, texts), "perplexities")
-    judged = docs.select("doc_id", "lang").join(ids, "doc_id", "left").join(scored, "doc_id")
+    texts = likely_in(docs.select("doc_id", "text"), "doc_id", training, "doc_id").join(training, "doc_id", "left_semi")
+    scored = stored(perplexities(docs.select(F.struct("doc_id", "lang").alias("document"), "text"), texts, "document"), "perplexities")
+    judged = scored.select("document.*", "perplexity").join(ids, "doc_id", "left")
     measured = judged.where("calibrates")
     by_language = measured.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 1000).alias("own"))
     overall = measured.agg(F.percentile_approx("perplexity", quantile, 1000)).first()[0]

@@ -1,14 +1,17 @@
 """Corpus operators against plain versions of what they compute, on small made-up texts."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, pii, quality_model, secret_scan, toxicity
+from ledgerloom.llm import bpe, chat_format, decontaminate, exact_dedup, jaccard_join, key_sums, line_dedup, pii, quality_model, secret_scan, toxicity
 from ledgerloom.operators.components import components
 
 SCHEMA = "doc_id bigint, text string, id string, signature int"
@@ -251,13 +254,50 @@ def test_perplexity_tells_prose_from_noise(spark, nothing):
     assert quality_model.perplexities(nothing, nothing).count() == 0
 
 
-def test_every_trusted_word_keeps_its_own_counts(spark, monkeypatch):
+def plain_perplexities(texts, trusted):
+    """Interpolated modified Kneser-Ney over word pairs, by its formula."""
+    pairs = Counter(pair for t in trusted for pair in itertools.pairwise(t.split()))
+    totals, follows = Counter(), Counter(w for _, w in pairs)
+    for (first, _), n in pairs.items():
+        totals[first] += n
+    n1, n2, n3, n4 = (sum(n == i for n in pairs.values()) + 1 for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    given_up = [min(max(x, 0.05), most) for x, most in ((1 - 2 * y * n2 / n1, 0.95), (2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.9))]
+    freed = Counter()
+    for (first, _), n in pairs.items():
+        freed[first] += given_up[min(n, 3) - 1] / totals[first]
+    whole = sum(follows.values()) + 0.5 * len(follows) + 0.5
+
+    def probability(first, second):
+        n = pairs[first, second]
+        own = (n - given_up[min(n, 3) - 1]) / totals[first] if n else 0
+        return own + (freed[first] if first in freed else 1) * (follows[second] + 0.5) / whole
+
+    found = []
+    for text in texts:
+        p = [probability(*pair) for pair in itertools.pairwise((text or "").split())]
+        found.append(math.exp(-sum(map(math.log, p)) / len(p)) if p else None)
+    return found
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_perplexity_equals_its_formula(spark, monkeypatch, spread):
+    if spread:
+        monkeypatch.setattr(quality_model, "VOCABULARY", 7)
+        monkeypatch.setattr(key_sums, "FREQUENT", 5)
+        monkeypatch.setattr(key_sums, "SHARD_KEYS", 300)
     rng = random.Random(4)
     trusted = [prose(rng, 40) for _ in range(30)]
-    docs = spark.createDataFrame(list(enumerate([*trusted[:5], *(prose(rng, 40) for _ in range(20)), "never seen"])), "doc_id bigint, text string")
-    good = spark.createDataFrame([(t,) for t in trusted], "text string")
-    whole = dict(quality_model.perplexities(docs, good).select("doc_id", "perplexity").collect())
-    monkeypatch.setattr(quality_model, "VOCABULARY", 7)
-    monkeypatch.setattr(quality_model, "FREQUENT_PAIRS", 5)
-    monkeypatch.setattr(quality_model, "SHARD_PAIRS", 300)
-    assert dict(quality_model.perplexities(docs, good).select("doc_id", "perplexity").collect()) == pytest.approx(whole, rel=1e-5)
+    texts = [*trusted[:5], *(prose(rng, 40) for _ in range(20)), "never seen", f"{trusted[0].split()[0]} unseen", "word", "", None]
+    # Repeated ids, repeated rows and null ids each keep a row of their own.
+    rows = [*enumerate(texts), (0, texts[7]), (3, texts[3]), (None, texts[1]), (None, None)]
+    good = spark.createDataFrame([(t,) for t in [*trusted, None, ""]], "text string")
+    found = quality_model.perplexities(spark.createDataFrame(rows, "doc_id bigint, text string"), good).collect()
+    expected = zip([i for i, _ in rows], plain_perplexities([t.lower() if t else t for _, t in rows], [t.lower() for t in trusted]), strict=True)
+
+    def ordered(pairs):
+        return sorted((-1 if i is None else i, p or 0.0) for i, p in pairs)
+
+    got, want = ordered((r["doc_id"], r["perplexity"]) for r in found), ordered(expected)
+    assert [i for i, _ in got] == [i for i, _ in want]
+    assert [p for _, p in got] == pytest.approx([p for _, p in want], rel=1e-6)
