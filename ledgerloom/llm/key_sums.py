@@ -106,13 +106,14 @@ def key_sums(texts: DataFrame, table: DataFrame, find: Callable[[pa.Array], Foun
     """For each row of ``texts`` (id, text) and each kind of key, numbered from 0, what the table holds.
 
     ``table`` is stored and holds (key, n, value), each key once; ``n`` says how often it
-    may be asked for.  Returns id and per kind i ``keys_i`` (how many keys a text has),
+    may be asked for.  Values are doubles, or floats, which take less room as they move.  Returns id and per kind i ``keys_i`` (how many keys a text has),
     ``hits_i`` (how many of them are in the table) and ``sum_i`` (of their values).
     """
     context = texts.sparkSession.sparkContext
     rows, often = table.count(), F.col("n") >= _least_frequent(table)
     sent = context.broadcast((FrequentKeys(table.where(often).select("key", "n", "value").toArrow()), KeyFilter(table, rows)))
     shards = max(1, round(rows / SHARD_KEYS))
+    value_type = np.float32 if table.schema["value"].dataType.typeName() == "float" else np.float64
     id_type = texts.schema["id"].dataType.simpleString()
     source = texts.select(F.xxhash64("id", "text").alias("ref"), "id", "text")
     sums = [f"{name}_{kind}" for kind in range(kinds) for name in ("hits", "sum")]
@@ -153,7 +154,7 @@ def key_sums(texts: DataFrame, table: DataFrame, find: Callable[[pa.Array], Foun
             yield _rows([(shard, keys.tobytes(), value.tobytes()) for shard, keys, value in _packed(shards, keys[rare], value[rare])], "keys", "values")
 
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
-        known, value = (np.frombuffer(b"".join(held.column(x).to_pylist()), kind) for x, kind in (("keys", np.int64), ("values", np.float64)))
+        known, value = (np.frombuffer(b"".join(held.column(x).to_pylist()), kind) for x, kind in (("keys", np.int64), ("values", value_type)))
         order = np.argsort(known)
         known, value = known[order], value[order]
         found = [(np.zeros(0, np.int64), {x: np.zeros(0) for x in sums})]

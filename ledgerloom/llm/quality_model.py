@@ -28,8 +28,8 @@ from ledgerloom.llm.key_sums import Found, key_sums, pair_keys
 from ledgerloom.llm.tables import likely_in
 from ledgerloom.sources.scratch import Scratch, stored
 
-#: Frequent words go by a small number, others by their hash, so that their pairs take less room.
-VOCABULARY = 65_535
+#: Frequent words go by a small number, others by their hash, so that their pairs take less room; all tasks know their figures.
+VOCABULARY = 1 << 18
 #: Trusted texts above this quantile of perplexity would be dropped.
 KEPT_QUANTILE = 0.99
 #: Stands for the other word where a figure belongs to a single word.
@@ -85,8 +85,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
     """
     texts = trusted.select(F.col(text_column).alias("text"))
     words = texts.mapInArrow(_counted_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").collect()
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(np.array([x["word"] for x in frequent], np.int64)))
+    frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast(np.sort(frequent.column("word").to_numpy()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -114,7 +114,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
         before = firsts.select(F.col("word").alias("first"), other.alias("second"), F.col("total").alias("n"), F.log("freed").alias("value"))
         after = seconds.select(other.alias("first"), F.col("word").alias("second"), F.col("uses").alias("n"), (F.log("follows") - unknown).alias("value"))
         figures = seen.select("first", "second", "n", gain.alias("value")).unionByName(before).unionByName(after)
-        table = stored(figures.mapInArrow(_keyed, "key bigint, n bigint, value double"), "pair-figures")
+        figures = figures.withColumn("value", F.col("value").cast("float"))
+        table = stored(figures.mapInArrow(_keyed, "key bigint, n bigint, value float"), "pair-figures")
 
     def find(texts: pa.Array) -> Found:
         first, second, text = _pairs(texts, sent.value)
