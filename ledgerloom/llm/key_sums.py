@@ -7,6 +7,7 @@ shards, each of which meets its part of the table.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,6 +45,13 @@ class KeyFilter:
             self.bitmap[part - 1] = np.frombuffer(held, np.uint8)
         self.bitmap = self.bitmap.ravel()
 
+    # Broadcasts lie on the disk of every executor; most bits are unset, so they are sent packed.
+    def __getstate__(self) -> tuple[int, bytes]:
+        return self.bits, zlib.compress(self.bitmap, 1)
+
+    def __setstate__(self, state: tuple[int, bytes]) -> None:
+        self.bits, self.bitmap = state[0], np.frombuffer(zlib.decompress(state[1]), np.uint8)
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         place = keys & (self.bits - 1)
         return (self.bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
@@ -53,13 +61,24 @@ class FrequentKeys:
     """Values of frequent keys, each at the place that its hash names."""
 
     def __init__(self, frequent: pa.Table):
-        key, value = (frequent.sort_by("n").column(x).to_numpy() for x in ("key", "value"))
+        self._place(*(frequent.sort_by("n").column(x).to_numpy() for x in ("key", "value")))
+
+    def _place(self, key: np.ndarray, value: np.ndarray) -> None:
         self.keys, self.values = np.zeros(PLACES, np.int64), np.zeros(PLACES)
         # Place 0 holds a key that belongs elsewhere, so that an empty place matches no key.
         self.keys[0] = 1
         at = self._places(key)
         self.keys[at], self.values[at] = key, value
 
+    # Only places in use are sent.
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        used = self.keys != 0
+        used[0] = self.keys[0] != 1
+        return self.keys[used], self.values[used]
+
+    def __setstate__(self, state: tuple[np.ndarray, np.ndarray]) -> None:
+        self._place(*state)
+
     def _places(self, keys: np.ndarray) -> np.ndarray:
         return keys & (PLACES - 1)
 
