@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,15 @@ def test_short_lines_that_repeat(spark):
     assert set(map(tuple, line_dedup.repeated_lines(docs).collect())) == {(2, i, 1, i) for i in range(4)}
 
 
+def test_shingles_of_each_line_are_those_of_the_line_alone():
+    lines = ["", " ", "ab", " Abcdefghi\t", "abcdefghij", "abcdefghijabcdefghijabcdefghij", "日本語の行です", None]
+    found = line_dedup.character_shingles(pa.array(lines)).to_pylist()
+    assert found == [line_dedup.character_shingles(pa.array([x], pa.string())).to_pylist()[0] for x in lines]
+    assert list(map(len, found)) == [1, 1, 1, 1, 2, 10, 13, 1]
+    assert found[3][0] in found[4] and set(found[4]) <= set(found[5])
+    assert line_dedup.character_shingles(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_near_lines_of_one_template_are_all_linked(spark):
     rng = random.Random(8)
     head, tail = prose(rng, 9), prose(rng, 9)
@@ -158,7 +168,7 @@ def test_near_lines_of_one_template_are_all_linked(spark):
         pairs += [line, line[:-3] + "#" + line[-2:]]
         at = len(head) + 8
         pairs[-1] = pairs[-1][:at] + "#" + pairs[-1][at + 1 :]
-    shingles = [set(line_dedup.character_shingles(x).tolist()) for x in pairs]
+    shingles = list(map(set, line_dedup.character_shingles(pa.array(pairs)).to_pylist()))
     group = list(range(len(pairs)))
     for _ in range(3):
         for i, a in enumerate(shingles):
