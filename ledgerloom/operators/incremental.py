@@ -52,7 +52,7 @@ def incremental_merge(target: DataFrame | None, delta: DataFrame, keys: Sequence
     """Replace whole target rows whose key is in ``delta``, insert the rest.
 
     Nothing is deleted; with no target the result is the delta.  The delta
-    must hold one row per key.
+    must hold one row per key.  It is read twice, so store it first if it is costly.
     """
     if target is None:
         return delta

@@ -5,6 +5,9 @@ of the last file that carried the id (column by column, NULLs included) and
 that file's arrival time as the stamp.  That result is computed here in a
 single keyed aggregation over all files instead of a loop over files, so
 the work is one shuffle whatever the number of files.
+
+What a merge changes is stored before it is merged: it is computed once, and its size
+is known when Spark chooses how to join it with the table.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.dedup import keep_latest, latest_feed_version
 from ledgerloom.operators.incremental import incremental_merge, ts_literal
 from ledgerloom.schemas import CSV_COLUMNS, LANDING_COLUMNS
+from ledgerloom.sources.scratch import stored
 
 
 def landing_upsert(
@@ -39,7 +43,7 @@ def landing_upsert(
     absent = [c for c in non_key if c not in present]
     if absent:
         delta = delta.join(target.select(key, *absent), key, "left")
-    return incremental_merge(target, delta.select(*target.columns), [key])
+    return incremental_merge(target, stored(delta.select(*target.columns), "landing-delta"), [key])
 
 
 def apply_feed_files(landing: DataFrame, accepted: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -52,7 +56,7 @@ def apply_feed_files(landing: DataFrame, accepted: DataFrame, key: str = "transa
     """
     latest = latest_feed_version(accepted)
     delta = latest.withColumn("load_timestamp", F.col("received_at")).select(*landing.columns)
-    return incremental_merge(landing, delta, [key])
+    return incremental_merge(landing, stored(delta, "landing-delta"), [key])
 
 
 def apply_files_by_column(
@@ -87,7 +91,7 @@ def apply_files_by_column(
         ],
         "load_timestamp",
     )
-    return incremental_merge(landing, delta.select(*landing.columns), [key])
+    return incremental_merge(landing, stored(delta.select(*landing.columns), "landing-delta"), [key])
 
 
 def version_order() -> list:

@@ -47,6 +47,7 @@ from ledgerloom.session import new_run_dir
 from ledgerloom.plans.pipeline import load_files_resumable
 from ledgerloom.plans.pipeline import refresh_warehouse as run_refresh
 from ledgerloom.sources.csv_files import read_delivered_csv, write_csv_chunks
+from ledgerloom.sources.scratch import stored
 from ledgerloom.sources.tables import TableStore
 from ledgerloom.sources.tables import materialize_table as materialize
 from ledgerloom.sources.tables import materialize_view as publish_view
@@ -102,16 +103,16 @@ def calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar, plus a stored list of sale dates it lacks."""
     store = _store(spark, "date_dim")
-    stored = store.write("date_dim", cal.date_dim(spark))
+    calendar = store.write("date_dim", cal.date_dim(spark))
     fact = wh.transaction_fct(silver_from_landing(_landing(spark, data_dir)), FIRST_RUN)
     store.write(
         "date_dim_missing_sale_dates",
         fact.select(F.col("transaction_date").alias("date"))
         .where(F.col("date").isNotNull())
         .distinct()
-        .join(stored.select("date"), "date", "left_anti"),
+        .join(calendar.select("date"), "date", "left_anti"),
     )
-    return stored
+    return calendar
 
 
 # --- joins and marts ---------------------------------------------------------
@@ -279,9 +280,9 @@ def conform_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows judged against the landing schema; rejects are stored aside."""
     judged = judge_rows(feed_missing_to_null(_feed(spark, data_dir)))
     store = _store(spark, "conform_landing")
-    stored = store.write("judged_feed", judged)
-    store.write("landing_rejects", stored.where(F.col("reject_reason").isNotNull()))
-    return stored
+    kept = store.write("judged_feed", judged)
+    store.write("landing_rejects", kept.where(F.col("reject_reason").isNotNull()))
+    return kept
 
 
 def resolve_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +308,7 @@ def load_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest feed versions merged into landing by raw id, replacing whole rows."""
     delta = latest_per_id(_feed(spark, data_dir)).withColumnRenamed("received_at", "load_timestamp").drop("source_file")
-    merged = merge_by_key(_landing(spark, data_dir), delta.select(*LANDING_COLUMNS), ["transaction_id"])
+    merged = merge_by_key(_landing(spark, data_dir), stored(delta.select(*LANDING_COLUMNS), "landing-delta"), ["transaction_id"])
     return _store(spark, "incremental_merge").write("landing_txn", merged)
 
 
@@ -472,7 +473,7 @@ def _two_silver_runs(spark, data_dir, store):
     landing2, _ = landing_after_feed(landing, _feed(spark, data_dir))
     landing2 = store.write("landing_txn", landing2)
     mark = read_mark(silver1)
-    delta = silver_from_landing(after_mark(landing2, mark), SECOND_RUN)
+    delta = stored(silver_from_landing(after_mark(landing2, mark), SECOND_RUN), "silver-delta")
     silver2 = store.write("transaction", merge_by_key(silver1, delta, ["transaction_id"]))
     return silver1, silver2
 
@@ -494,14 +495,14 @@ def build_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_dim": (g1.products, "id"),
         "location_dim": (g1.locations, "id"),
     }
-    stored = {name: store.write(name, df) for name, (df, _) in first.items()}
+    built = {name: store.write(name, df) for name, (df, _) in first.items()}
     for name, (_, key) in first.items():
-        newer = after_mark(silver2, read_mark(stored[name]))
+        newer = after_mark(silver2, read_mark(built[name]))
         g2 = build_gold(spark, newer, SECOND_RUN)
         delta = {"transaction_fct": g2.fact, "customer_dim": g2.customers,
                  "product_dim": g2.products, "location_dim": g2.locations}[name]
-        stored[name] = store.write(name, merge_by_key(stored[name], delta, [key]))
-    return stored["transaction_fct"]
+        built[name] = store.write(name, merge_by_key(built[name], stored(delta, "gold-delta"), [key]))
+    return built["transaction_fct"]
 
 
 def full_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:

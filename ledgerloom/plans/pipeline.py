@@ -80,7 +80,8 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Load the feed into landing, then build and check each layer in order.
 
-    ``landing`` is used only when the store holds no landing table yet.
+    ``landing`` is used only when the store holds no landing table yet.  Files that an
+    earlier refresh applied are not applied again.
     Layers below a layer with an error-level rule are not built and their
     rules are reported as 'skipped' with NULL failures.  ``interrupt(point)``
     is called before each step and before each table is published.  Steps are
@@ -108,8 +109,18 @@ def refresh_warehouse(
         current = store.read("landing_txn")
         base = landing.select(*LANDING_COLUMNS) if current is None else current
         accepted, rejected = feed_batches(feed)
+        names = feed.select("source_file").distinct()
+        applied = store.read("applied_files")
+        if applied is not None:
+            # An id of a new file takes its latest version, also where an applied file holds it.
+            ids = accepted.join(applied, "source_file", "left_anti").select("transaction_id").distinct()
+            accepted = accepted.join(ids, "transaction_id", "left_semi")
+            earlier = store.read("landing_rejects").join(applied, "source_file", "left_semi")
+            rejected = earlier.unionByName(rejected.join(applied, "source_file", "left_anti")).select(rejected.columns)
+            names = applied.union(names).distinct()
         write("landing_rejects", rejected)
         write("landing_txn", apply_feed_files(base, accepted))
+        write("applied_files", names)
 
     def quarantine():
         new_rows = wh.missing_quantity(wh.bronze_transactions(store.read("landing_txn")))

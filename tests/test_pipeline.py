@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.incremental import read_mark
 from ledgerloom.plans import jobs
-from ledgerloom.plans.build import SECOND_RUN, landing_after_feed, read_input, silver_from_landing
+from ledgerloom.plans.build import SECOND_RUN, feed_batches, landing_after_feed, read_input, silver_from_landing
 from ledgerloom.plans.pipeline import load_files_resumable, refresh_warehouse
 from ledgerloom.sources.csv_files import read_delivered_csv, write_csv_chunks
 from ledgerloom.schemas import CSV_COLUMNS
@@ -200,7 +200,11 @@ def test_second_refresh_loads_new_files(spark, data_root):
     refresh_warehouse(spark, store, landing, some, rules, "2025-07-01 00:00:00")
     before = store.read("landing_txn").count()
     refresh_warehouse(spark, store, landing, feed, rules, "2025-07-02 00:00:00")
-    assert store.read("landing_txn").count() == len(fresh_landing(spark, landing, feed)) > before
+    # Also where a new file was received before one that was applied.
+    assert sorted(store.read("landing_txn").collect()) == sorted(fresh_landing(spark, landing, feed))
+    assert store.read("landing_txn").count() > before
+    assert sorted(store.read("landing_rejects").collect(), key=str) == sorted(feed_batches(feed)[1].collect(), key=str)
+    assert store.read("applied_files").count() == feed.select("source_file").distinct().count()
 
 
 @pytest.mark.parametrize("block_bytes", ["500", "1000000"])
