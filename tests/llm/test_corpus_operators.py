@@ -85,6 +85,22 @@ def test_blocks_of_a_large_family_are_searched_in_pairs(docs, monkeypatch):
     assert set(map(tuple, jaccard_join.jaccard_components(docs).collect())) == whole
 
 
+def test_sets_of_a_large_family_meet_only_where_they_share_rare_shingles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 200)
+    # Every set has 30 common shingles and 100 others, of which it shares 95 with one set.
+    rows = [(i, [*range(30), *range(1000 * (i // 2 + 1), 1000 * (i // 2 + 1) + 95), *range(10**6 + 10 * i, 10**6 + 10 * i + 5)]) for i in range(40)]
+    sets = spark.createDataFrame(rows, "id bigint, shingles array<bigint>")
+    families = spark.createDataFrame([(i, 0) for i in range(40)], "id bigint, family bigint")
+
+    def all_that_meet(values, begin, indexed, asked, threshold, family):
+        return [(a, b) for a in range(len(family)) for b in range(a) if family[a] == family[b]]
+
+    met = jaccard_join.links_in_families(sets, F.size("shingles"), families, "bigint", 75, compare=all_that_meet)
+    assert {(max(x), min(x)) for x in met.collect()} == {(i + 1, i) for i in range(0, 40, 2)}
+    links = jaccard_join.links_in_families(sets, F.size("shingles"), families, "bigint", 75)
+    assert {(max(x), min(x)) for x in links.collect()} == {(i + 1, i) for i in range(0, 40, 2)}
+
+
 def test_benchmark_hits_and_several_passes(spark, docs, texts, nothing, monkeypatch):
     words = re.findall(r"\w+", texts[3])
     items = [("b", " ".join(words[100:140])), ("a", "A b, c d"), ("c", None), ("d", " ".join(words[120:150]))]
