@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CSV_COLUMNS
 from ledgerloom.session import new_run_dir
+from ledgerloom.sources.scratch import PACKED
 
 #: Stands between fields while a record is split; Unicode reserves it for such internal use.
 _BORDER = "\uffff"
@@ -53,7 +54,7 @@ def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
         }
     )
     out = new_run_dir(spark, "delivered-lines")
-    counted.write.parquet(out)
+    counted.write.parquet(out, compression=PACKED)
     return spark.read.schema(counted.schema).parquet(out)
 
 

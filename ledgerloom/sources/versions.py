@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.scratch import PACKED
+
 
 class TableVersions:
     """Versions of one table, each in a folder of its own, so that removing one harms no other."""
@@ -18,7 +20,7 @@ class TableVersions:
     def write(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next version."""
         version = self._written[-1] + 1 if self._written else 0
-        rows.write.parquet(self._path(version))
+        rows.write.parquet(self._path(version), compression=PACKED)
         self._written.append(version)
         return self.read(version)
 
