@@ -1,10 +1,12 @@
-"""Stored tables: how they are written and read back."""
+"""Stored tables: how they are written and read back, and what stream batches store."""
 
 import uuid
 
+from ledgerloom.plans.build import read_input
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.scratch import stored
 from ledgerloom.sources.tables import TableStore
+from ledgerloom.streaming import feed_stream as fs
 
 
 def test_reading_a_written_table_starts_no_job(spark):
@@ -17,6 +19,17 @@ def test_reading_a_written_table_starts_no_job(spark):
     assert sorted(x.id for x in numbers.collect()) == [0, 1, 2]
 
 
+def test_batch_of_most_months_looks_up_no_replaced_sales(spark, data_root):
+    store = TableStore(spark, new_run_dir(spark, "revenue"))
+    update, result = fs.monthly_revenue_updater(spark, store)
+    feed = read_input(spark, f"{data_root}/odd", "txn_feed")
+    update(feed, 0)
+    first = sorted(map(str, result().collect()))
+    update(feed, 1)
+    assert sorted(map(str, result().collect())) == first
+    assert not store.exists("sales_touched_months/batch-1")
+
+
 def test_stored_tables_are_packed(spark):
     files = stored(spark.range(3), "numbers").inputFiles()
     assert files and all(x.endswith(".zstd.parquet") for x in files)
