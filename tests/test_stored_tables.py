@@ -1,8 +1,9 @@
 """Stored tables: how they are written and read back, and what stream batches store."""
 
+import datetime as dt
 import uuid
 
-from ledgerloom.plans.build import read_input
+from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.scratch import stored
 from ledgerloom.sources.tables import TableStore
@@ -19,14 +20,19 @@ def test_reading_a_written_table_starts_no_job(spark):
     assert sorted(x.id for x in numbers.collect()) == [0, 1, 2]
 
 
-def test_batch_of_most_months_looks_up_no_replaced_sales(spark, data_root):
+def test_batch_of_most_months_looks_up_no_replaced_sales(spark):
     store = TableStore(spark, new_run_dir(spark, "revenue"))
     update, result = fs.monthly_revenue_updater(spark, store)
-    feed = read_input(spark, f"{data_root}/odd", "txn_feed")
-    update(feed, 0)
-    first = sorted(map(str, result().collect()))
-    update(feed, 1)
-    assert sorted(map(str, result().collect())) == first
+
+    def sale(number, month, quantity, day):
+        return {
+            "transaction_id": str(number), "transaction_date": f"2024-{month:02}-05", "product_name": f"product {number}",
+            "quantity": quantity, "price": "2.5", "source_file": f"file {day}", "received_at": dt.datetime(2024, 6, day),
+        }
+
+    update(spark.createDataFrame([sale(1, 1, 1.0, 1), sale(2, 2, 1.0, 1)], FEED_SCHEMA), 0)
+    update(spark.createDataFrame([sale(1, 1, 3.0, 2), sale(3, 2, 2.0, 2)], FEED_SCHEMA), 1)
+    assert {x["month"]: float(x["monthly_revenue"]) for x in result().collect()} == {1: 7.5, 2: 7.5}
     assert not store.exists("sales_touched_months/batch-1")
 
 
