@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.dedup import feed_missing_to_null, keep_latest
+from ledgerloom.operators.dedup import DELIVERY_ORDER, feed_missing_to_null, keep_latest_of_few
 from ledgerloom.operators.joins import spread_join
 from ledgerloom.operators.lineage import HOT_KEYS, exact_amount
 from ledgerloom.operators.marts import to_cents
 from ledgerloom.operators.warehouse import clean_transactions
-from ledgerloom.schemas import CSV_COLUMNS, LANDING_COLUMNS
+from ledgerloom.schemas import LANDING_COLUMNS
 
 
 def reporting_date(received: str = "received_at"):
@@ -29,7 +29,7 @@ def sale_versions(feed: DataFrame) -> DataFrame:
     Of the versions that arrive before one reporting date the latest counts; the last has no ``until``.
     """
     clean = feed_missing_to_null(feed).where("transaction_id is not null").withColumn("since", reporting_date())
-    latest = keep_latest(clean, ["transaction_id", "since"], ["received_at", "source_file", *CSV_COLUMNS])
+    latest = keep_latest_of_few(clean, ["transaction_id", "since"], DELIVERY_ORDER)
     cleaned = clean_transactions(latest.withColumn("load_timestamp", F.col("received_at")).select(*LANDING_COLUMNS))
     life = Window.partitionBy("source_id").orderBy("since")
     return cleaned.withColumn("since", reporting_date("load_timestamp")).withColumn("until", F.lead("since").over(life))
