@@ -18,10 +18,10 @@ from ledgerloom.operators import calendar as cal
 from ledgerloom.operators import marts
 from ledgerloom.operators import quality as qa
 from ledgerloom.operators import warehouse as wh
-from ledgerloom.operators.dedup import keep_latest, latest_feed_version
+from ledgerloom.operators.dedup import DELIVERY_ORDER, keep_latest_of_few, latest_feed_version
 from ledgerloom.operators.incremental import incremental_filter, incremental_merge, read_mark
 from ledgerloom.plans.build import FIRST_RUN, SECOND_RUN, build_gold, feed_batches, landing_after_feed, read_input, silver_from_landing
-from ledgerloom.schemas import CSV_COLUMNS, LANDING_COLUMNS
+from ledgerloom.schemas import LANDING_COLUMNS
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.partitioned import PartitionedTable, by_bucket, by_month
 from ledgerloom.sources.scratch import PACKED, Scratch, stored
@@ -200,7 +200,7 @@ def expire_landing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_month(accepted: DataFrame) -> DataFrame:
     """The latest version of every sale among the files of each ``month``, shaped like landing."""
-    latest = keep_latest(accepted, ["transaction_id", "month"], ["received_at", "source_file", *CSV_COLUMNS])
+    latest = keep_latest_of_few(accepted, ["transaction_id", "month"], DELIVERY_ORDER)
     return latest.withColumn("load_timestamp", F.col("received_at")).select(*LANDING_COLUMNS, "month")
 
 
