@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.components import components
+from ledgerloom.operators.components import HUBS, components
+from ledgerloom.operators.joins import spread_join
+from ledgerloom.operators.key_filters import by_repeated_key
 from ledgerloom.operators.marts import exact_revenue_sum, to_cents
+from ledgerloom.sources.scratch import Scratch
 
 #: Shorter runs of digits are no phone number.
 PHONE_DIGITS = 7
@@ -30,11 +33,15 @@ def customer_persons(silver: DataFrame) -> DataFrame:
     Customers are one person when a chain of shared emails and phones connects them.
     """
     contacts = F.array(F.concat(F.lit("email "), email_key(F.col("customer_email"))), F.concat(F.lit("phone "), phone_key(F.col("customer_phone"))))
-    customer = F.concat(F.lit("customer "), "customer_id")
-    links = silver.select(customer.alias("customer"), F.explode(contacts).alias("contact")).where("contact is not null").distinct()
-    found = components(links, "customer", "contact").where(F.col("node").startswith("customer "))
-    # Customers sort before emails and phones, so each component is named by its least customer.
-    named = found.select(F.substring("node", 10, 1 << 30).alias("customer_id"), F.substring("component", 10, 1 << 30).alias("person_id"))
+    links = silver.select("customer_id", F.explode(contacts).alias("contact")).where("contact is not null")
+    with Scratch(silver.sparkSession) as scratch:
+        # A contact moves as a hash of 16 bytes.
+        links = scratch.stored(links.select("customer_id", F.unhex(F.md5("contact")).alias("contact")).distinct(), "contacts")
+        # Most contacts belong to one customer and link nobody; the customers of the others are linked to the least of them.
+        shared = scratch.stored(by_repeated_key(links, ["contact"])[1], "shared-contacts")
+        least = shared.groupBy("contact").agg(F.min("customer_id").alias("least"), F.count("*").alias("links"))
+        pairs = spread_join(shared, least, ["contact"], "links", shared.count(), HUBS)
+        named = components(pairs, "customer_id", "least").select(F.col("node").alias("customer_id"), F.col("component").alias("person_id"))
     every = silver.select("customer_id").distinct()
     return every.join(named, "customer_id", "left").select("customer_id", F.coalesce("person_id", "customer_id").alias("person_id"))
 

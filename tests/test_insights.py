@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import calendar as cal
-from ledgerloom.operators import marts
+from ledgerloom.operators import lineage, marts, persons
 from ledgerloom.operators import warehouse as wh
+from ledgerloom.operators.components import components
 from ledgerloom.operators.imputation import imputation_error, impute_quantity
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.operators.persons import customer_persons, revenue_per_person
 from ledgerloom.plans import build, insights, jobs
 from ledgerloom.plans.build import read_input
@@ -103,3 +105,14 @@ def test_imputation_learns_from_products(spark):
     assert missing["x"] == missing["y"] == pytest.approx(20, abs=0.5)
     nothing = impute_quantity(df.where("quantity is null"), F.lit(False)).collect()
     assert {r["imputed"] for r in nothing} == {0.0}
+
+
+def test_only_shared_contacts_are_followed(spark, monkeypatch):
+    followed = []
+    monkeypatch.setattr(persons, "components", lambda links, a, b: followed.append(links.count()) or components(links, a, b))
+    # Made-up contacts: 500 customers with an email of their own, and two who share one.
+    made = [(f"c{i}", f"own{i}@example.org", None) for i in range(500)] + [("d1", "both@example.org", None), ("d2", "both@example.org", None)]
+    silver = spark.createDataFrame(made, "customer_id string, customer_email string, customer_phone string")
+    found = dict(customer_persons(silver).collect())
+    assert len(found) == 502 and found["d2"] == "d1" and found["c7"] == "c7"
+    assert followed[0] < 20
