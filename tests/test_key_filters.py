@@ -4,7 +4,7 @@ from collections import Counter
 
 from ledgerloom.operators.dedup import keep_latest, keep_latest_of_few
 from ledgerloom.operators.incremental import incremental_merge
-from ledgerloom.operators.key_filters import by_repeated_key, without_keys
+from ledgerloom.operators.key_filters import FILTER_BITS, MOST_BITS, by_repeated_key, filter_bits, without_keys
 
 
 def _rows(spark):
@@ -30,3 +30,10 @@ def test_merge_moves_only_rows_that_the_delta_may_replace(spark):
     merged = incremental_merge(rows, delta, ["id"])
     assert merged.count() == 2006 - 3 + 3
     assert merged.where("value = 'new'").count() == 3
+
+
+def test_filters_grow_with_their_keys():
+    assert filter_bits(1000) == FILTER_BITS
+    for keys in (20_000_000, 60_000_000):
+        assert 8 * keys <= filter_bits(keys) <= MOST_BITS
+    assert filter_bits(10**10) == MOST_BITS
