@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +50,13 @@ def _month(date_dim: DataFrame) -> DataFrame:
     return date_dim.where("date is not null").select("date", (F.col("year_number") * 12 + F.col("month_of_year") - 1).cast("int").alias("month_no"))
 
 
+def _cube_level(by: tuple[bool, ...]) -> Column:
+    """A row's group at one level of the cube: NULL in the columns by which the level does not divide."""
+    columns = ("month_no", "country", "product")
+    told = (F.lit(kept).alias(name) for kept, name in zip(by, ("by_month", "by_country", "by_product")))
+    return F.struct(*told, *(F.when(F.lit(kept), F.col(c)).alias(c) for kept, c in zip(by, columns)))
+
+
 def sales_cube(silver: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Sales, different customers and revenue by every combination of month, country and product.
 
@@ -56,18 +64,19 @@ def sales_cube(silver: DataFrame, date_dim: DataFrame) -> DataFrame:
     columns NULL is a group of its own: sales outside the calendar, without a country or a name.
     """
     dated = silver.join(_month(date_dim), F.col("transaction_date") == F.col("date"), "left")
-    named = dated.withColumnsRenamed({"customer_country": "country", "product_name": "product"})
+    # Customers are only told apart and counted, for which 16 bytes are enough.
+    named = dated.withColumnsRenamed({"customer_country": "country", "product_name": "product"}).withColumn("customer", F.unhex(F.md5("customer_id")))
     # One row per customer and finest group before the cube multiplies rows by its eight levels.
-    finest = named.groupBy("month_no", "country", "product", "customer_id").agg(F.count("*").alias("n"), exact_revenue_sum(F.col("quantity"), F.col("price")).alias("amount"))
-    cube = finest.cube("month_no", "country", "product").agg(
-        *((F.grouping(column) == 0).alias(name) for column, name in (("month_no", "by_month"), ("country", "by_country"), ("product", "by_product"))),
-        F.sum("n").alias("sales"),
-        F.count_distinct("customer_id").alias("customers"),
-        to_cents(F.sum("amount")).alias("revenue"),
-    )
+    finest = named.groupBy("month_no", "country", "product", "customer").agg(F.count("*").alias("n"), exact_revenue_sum(F.col("quantity"), F.col("price")).alias("amount"))
+    # A customer's rows meet in one task, which counts the customer once per group; only the groups' counts move after that.
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = F.array(*(_cube_level(by) for by in product((True, False), repeat=3)))
+    each = finest.repartition(tasks, "customer").select("customer", "n", "amount", F.inline(levels))
+    group = ["by_month", "by_country", "by_product", "month_no", "country", "product"]
+    buyers = each.groupBy("customer", *group).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    cube = buyers.groupBy(*group).agg(F.sum("n").alias("sales"), F.count("customer").alias("customers"), to_cents(F.sum("amount")).alias("revenue"))
     year, month = F.floor(F.col("month_no") / 12).cast("int"), (F.col("month_no") % 12 + 1).cast("int")
-    # Without any sale the grand total has no row.
-    return cube.where("sales > 0").select("by_month", "by_country", "by_product", year.alias("year"), month.alias("month"), "country", "product", "sales", "customers", "revenue")
+    return cube.select("by_month", "by_country", "by_product", year.alias("year"), month.alias("month"), "country", "product", "sales", "customers", "revenue")
 
 
 def customer_retention(silver: DataFrame, persons: DataFrame, date_dim: DataFrame) -> DataFrame:

@@ -128,3 +128,15 @@ def test_history_of_resent_and_restored_values(spark):
     feed = spark.createDataFrame([row(i, n, received_at=day[d], source_file=f) for i, n, d, f in sent], f"{types}, source_file string, received_at timestamp_ntz")
     found = sale_history(landing, feed).select("transaction_id", "product_name", "valid_from", "valid_to").collect()
     assert {tuple(r) for r in found} == {("a", "x", day[0], day[2]), ("a", "z", day[2], day[3]), ("a", "x", day[3], None), ("b", None, day[1], None)}
+
+
+def test_cube_moves_sales_once_for_all_levels(spark):
+    types = "customer_id string, customer_country string, product_name string, transaction_date date, quantity int, price double"
+    day = dt.date(2025, 1, 3)
+    made = spark.createDataFrame([("a", "x", "p", day, 1, 2.0), ("a", "y", "p", day, 1, 3.0), ("b", "y", None, None, 2, 1.0)], types)
+    cube = sales.sales_cube(made, cal.date_dim(spark))
+    total = cube.where("not by_month and not by_country and not by_product").first()
+    assert (total["sales"], total["customers"], total["revenue"]) == (3, 2, 7)
+    # Rows multiplied by the cube's levels must not be dealt again by customer.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "RepartitionByExpression" in plan
