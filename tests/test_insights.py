@@ -116,3 +116,13 @@ def test_only_shared_contacts_are_followed(spark, monkeypatch):
     found = dict(customer_persons(silver).collect())
     assert len(found) == 502 and found["d2"] == "d1" and found["c7"] == "c7"
     assert followed[0] < 20
+
+
+def test_only_sales_that_share_a_key_are_compared(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(lineage, "spread_join", lambda rows, *more: compared.append(rows.count()) or spread_join(rows, *more))
+    day, types = dt.datetime(2025, 1, 3), "source_id string, transaction_id string, load_timestamp timestamp_ntz, transaction_date date, quantity int, price double"
+    made = [(f"s{i}", f"k{max(i, 1)}", day, day.date(), 1, 2.0) for i in range(500)]
+    traced = dict(lineage.trace_sales(spark.createDataFrame(made, types), cal.date_dim(spark)).select("source_id", "outcome").collect())
+    assert len(traced) == 500 and [s for s, outcome in traced.items() if outcome != "counted"] == ["s0"]
+    assert compared[0] < 20
