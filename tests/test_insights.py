@@ -126,3 +126,10 @@ def test_only_sales_that_share_a_key_are_compared(spark, monkeypatch):
     traced = dict(lineage.trace_sales(spark.createDataFrame(made, types), cal.date_dim(spark)).select("source_id", "outcome").collect())
     assert len(traced) == 500 and [s for s, outcome in traced.items() if outcome != "counted"] == ["s0"]
     assert compared[0] < 20
+
+
+def test_sale_keys_of_quantities_need_no_join(spark, data_root, monkeypatch):
+    plans = []
+    monkeypatch.setattr(insights, "impute", lambda keyed, is_test: plans.append(keyed._jdf.queryExecution().optimizedPlan().toString()) or impute_quantity(keyed, is_test))
+    insights.impute_quantity(spark, f"{data_root}/sf0.001")
+    assert "Join" not in plans[0]
