@@ -164,3 +164,17 @@ def test_orphans_count_rows_not_keys(spark):
     parent = spark.createDataFrame([(1,), (1,), (None,)], "id int")
     assert qa.count_orphans(child, "k", parent, "id").first().failures == 3
     assert qa.count_orphans(child.where("k = 1"), "k", parent, "id").first().failures == 0
+
+
+def test_latest_rows_without_quantity(spark):
+    from ledgerloom.schemas import FEED_SCHEMA
+    from ledgerloom.streaming.feed_stream import latest_without_quantity
+
+    def row(i, file, quantity, price):
+        return {f.name: None for f in FEED_SCHEMA} | {"transaction_id": i, "source_file": file, "quantity": quantity, "price": price}
+
+    # Compared column by column, a missing quantity is the lowest; an earlier column can still make its row the latest.
+    made = [row("a", "f", None, "1"), row("a", "f", 2.0, "1"), row("a", "g", None, "1"), row("b", "f", 1.0, "1"), row("c", "f", None, "1"), row("c", "f", None, "2")]
+    made += [row("d", "f", None, "1") | {"product_name": "z"}, row("d", "f", 3.0, "1") | {"product_name": "y"}]
+    found = latest_without_quantity(spark.createDataFrame(made, FEED_SCHEMA)).select("transaction_id", "source_file", "price").collect()
+    assert sorted(map(tuple, found)) == [("a", "g", "1"), ("c", "f", "2"), ("d", "f", "1")]
