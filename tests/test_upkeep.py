@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import build, jobs, upkeep
 from ledgerloom.plans.build import read_input
+from ledgerloom.sources.partitioned import PartitionedTable, by_bucket
 from ledgerloom.sources.versions import TableVersions
 from tests.compare import multiset
 
@@ -88,3 +89,13 @@ def test_environments_stay_apart(spark, data_root):
             row = found[target, model]
             assert (row["kind"], row["rows"], row["revenue"]) == ("view", *mart.agg(F.count("*"), F.sum(column).cast("decimal(38,2)")).first())
     assert found["dev", "transaction"]["namespace"] == "analyst_silver"
+
+
+def test_writing_parts_moves_no_rows(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 4).select(F.col("id").cast("string").alias("transaction_id"))
+    table = PartitionedTable(spark, str(tmp_path / "table"), by_bucket("transaction_id", 2), rows.schema, ["transaction_id"])
+    table.create(rows)
+    # Each of the four tasks has written its own rows of both parts.
+    assert len(files(table.path)) == 8
+    assert sorted(table.merge(rows.where("transaction_id in ('7', '8', '9', '10')"))) == ["0", "1"]
+    assert same_rows(table.read(), rows)
