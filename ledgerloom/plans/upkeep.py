@@ -24,7 +24,7 @@ from ledgerloom.plans.build import FIRST_RUN, SECOND_RUN, build_gold, feed_batch
 from ledgerloom.schemas import LANDING_COLUMNS
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.partitioned import PartitionedTable, by_bucket, by_month
-from ledgerloom.sources.scratch import PACKED, Scratch, stored
+from ledgerloom.sources.scratch import PACKED, Scratch
 from ledgerloom.sources.tables import TableStore, materialize_table, materialize_view, namespace_name, register_table
 from ledgerloom.sources.versions import TableVersions
 
@@ -76,15 +76,15 @@ def landing_bucketed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and the fact by sale month, built from landing and merged with what the feed changed."""
     root, landing = new_run_dir(spark, "silver-months"), _landing(spark, data_dir)
-    first = stored(silver_from_landing(landing, FIRST_RUN), "silver")
+    first = silver_from_landing(landing, FIRST_RUN)
     silver = PartitionedTable(spark, f"{root}/transaction", by_month("transaction_date"), first.schema, ["transaction_id"])
     silver.create(first)
-    facts = wh.transaction_fct(first, FIRST_RUN)
+    facts = wh.transaction_fct(silver.read(), FIRST_RUN)
     fact = PartitionedTable(spark, f"{root}/transaction_fct", by_month("transaction_date"), facts.schema, ["transaction_id"])
     fact.create(facts)
     loaded = landing_after_feed(landing, read_input(spark, data_dir, "txn_feed"))[0]
-    silver.merge(silver_from_landing(incremental_filter(loaded, read_mark(first)), SECOND_RUN))
-    fact.merge(wh.transaction_fct(incremental_filter(silver.read(), read_mark(facts)), SECOND_RUN))
+    silver.merge(silver_from_landing(incremental_filter(loaded, read_mark(silver.read())), SECOND_RUN))
+    fact.merge_stored(wh.transaction_fct(incremental_filter(silver.read(), read_mark(fact.read())), SECOND_RUN))
     return silver.read()
 
 
