@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CSV_COLUMNS
 from ledgerloom.session import new_run_dir
-from ledgerloom.sources.scratch import PACKED
+from ledgerloom.sources.scratch import PACKED, stored
 
 #: Stands between fields while a record is split; Unicode reserves it for such internal use.
 _BORDER = "\uffff"
@@ -104,10 +104,11 @@ def parse_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     out as ``file_name=<name>/`` folders, else the file's own name.  Of columns with one name the first counts.
     """
     lines = _stored_lines(spark, path)
-    blocks = _blocks(lines)
+    # Blocks and headers are few; stored, their size is known, and no line moves to be joined with them.
+    blocks = stored(_blocks(lines), "delivered-blocks")
     first = _records(lines.where("block = 0 and if_closed = 1"), blocks)
     names = F.transform(_fields(F.regexp_replace("value", "^\ufeff", "")), lambda x: F.coalesce(x, F.lit("")))
-    headers = first.select("path", names.alias("header"))
+    headers = stored(first.select("path", names.alias("header")), "delivered-headers")
     records = _records(lines, blocks).where("line_no > 1").withColumn("found", _fields(F.col("value"))).join(headers, "path")
     kind = F.when(F.size("found") == 0, "empty").when(F.size("found") != F.size("header"), "malformed").otherwise("record")
 

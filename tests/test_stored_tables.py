@@ -1,10 +1,12 @@
 """Stored tables: how they are written and read back, and what stream batches store."""
 
 import datetime as dt
+import hashlib
 import uuid
 
-from ledgerloom.schemas import FEED_SCHEMA
+from ledgerloom.schemas import CSV_COLUMNS, FEED_SCHEMA
 from ledgerloom.session import new_run_dir
+from ledgerloom.sources.csv_files import parse_delivered_files
 from ledgerloom.sources.scratch import stored
 from ledgerloom.sources.tables import TableStore
 from ledgerloom.streaming import feed_stream as fs
@@ -39,3 +41,18 @@ def test_batch_of_most_months_looks_up_no_replaced_sales(spark):
 def test_stored_tables_are_packed(spark):
     files = stored(spark.range(3), "numbers").inputFiles()
     assert files and all(x.endswith(".zstd.parquet") for x in files)
+
+
+def test_delivered_lines_do_not_move_for_their_header(spark, tmp_path):
+    names = ",".join(CSV_COLUMNS)
+    for i in range(2):
+        rows = [",".join(hashlib.sha256(f"{i} {j} {c}".encode()).hexdigest() for c in CSV_COLUMNS) for j in range(100)]
+        (tmp_path / f"{i}.csv").write_text("\n".join([names, *rows]) + "\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        parsed = parse_delivered_files(spark, str(tmp_path))
+        assert "SortMergeJoin" not in parsed._jdf.queryExecution().sparkPlan().toString()
+        assert parsed.where("kind = 'record'").count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
