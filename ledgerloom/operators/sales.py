@@ -85,8 +85,10 @@ def customer_retention(silver: DataFrame, persons: DataFrame, date_dim: DataFram
     ``persons`` maps customer_id to person_id.  Sales outside the calendar do not count.
     """
     dated = silver.join(_month(date_dim), F.col("transaction_date") == F.col("date"))
-    per_customer = dated.groupBy("customer_id", "month_no").agg(exact_revenue_sum(F.col("quantity"), F.col("price")).alias("amount"))
-    months = per_customer.join(persons, "customer_id").groupBy("person_id", "month_no").agg(F.sum("amount").alias("amount"))
+    # Customers and people are only told apart, for which 16 bytes are enough.
+    packed = {name: F.unhex(F.md5(name)) for name in ("customer_id", "person_id")}
+    per_customer = dated.withColumn("customer_id", packed["customer_id"]).groupBy("customer_id", "month_no").agg(exact_revenue_sum(F.col("quantity"), F.col("price")).alias("amount"))
+    months = per_customer.join(persons.withColumns(packed), "customer_id").groupBy("person_id", "month_no").agg(F.sum("amount").alias("amount"))
     first = months.withColumn("cohort_no", F.min("month_no").over(Window.partitionBy("person_id")))
     later = (F.col("month_no") - F.col("cohort_no")).alias("months_later")
     active = first.groupBy("cohort_no", later).agg(F.count("*").alias("active"), to_cents(F.sum("amount")).alias("revenue"))
